@@ -55,9 +55,10 @@ def yyyymm(ts: Column) -> Column:
 
 def ddmmyyyy(ts: Column) -> Column:
     """``dd/MM/yyyy`` text of a timestamp or date; NULL for NULL."""
-    return F.concat_ws(
-        "/",
+    return F.concat(
         F.lpad(F.dayofmonth(ts).cast("string"), 2, "0"),
+        F.lit("/"),
         F.lpad(F.month(ts).cast("string"), 2, "0"),
+        F.lit("/"),
         F.lpad(F.year(ts).cast("string"), 4, "0"),
     )
