@@ -16,14 +16,15 @@ from monthclose.functions.clock import has_offset, utc_wall_clock, yyyymm
 from monthclose.functions.money import TOTAL
 from monthclose.operators import orders as ops
 from monthclose.session import new_run_dir
-from monthclose.sources.feed import current_orders, parse_deliveries
+from monthclose.sources.feed import current_orders, parse_deliveries, spread_for_parsing
 from monthclose.sources.tables import read_table
 
 TARGET_MONTH = "202509"
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "json_orders")
+    """The raw order feed, spread over all cores if its scan has fewer partitions."""
+    return spread_for_parsing(read_table(spark, data_dir, "json_orders"))
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 def orders_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered versions into a current-orders table keyed by ``order_id``."""
     path = os.path.join(new_run_dir(spark, "current_orders"), "current_orders")
-    latest_versions(feed(spark, data_dir)).write.mode("overwrite").parquet(path)
+    latest_versions(read_table(spark, data_dir, "json_orders")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -153,7 +154,7 @@ def month_order_ids(spark: SparkSession, data_dir: str, month: str = TARGET_MONT
 
 def preview_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery with the least order id and, for that order, the earliest sync."""
-    raw = feed(spark, data_dir)
+    raw = read_table(spark, data_dir, "json_orders")
     return raw.orderBy("order_id", "synced_at").limit(1).select("order_id", "raw_json", "customer_id", "synced_at")
 
 

@@ -195,6 +195,19 @@ TYPED_COLUMNS = (
 )
 
 
+def spread_for_parsing(raw: DataFrame) -> DataFrame:
+    """Round-robin the deliveries over every core when the scan gives fewer partitions.
+
+    Parsing is CPU-bound. A large feed is scanned as many file splits and is
+    left as it is; a small one stored in a few row groups would otherwise be
+    parsed by a few tasks only.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def parse_deliveries(raw: DataFrame) -> DataFrame:
     """Parse every delivery of ``json_orders`` once into typed columns plus ``reason``.
 
