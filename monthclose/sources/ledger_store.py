@@ -5,6 +5,12 @@ A store is a Parquet dataset under ``root`` partitioned by
 directory, so a rerun is idempotent, an empty result clears the month, and
 other months are untouched. Reads use the explicit ledger schema, keep the
 month as text and prune to the requested months.
+
+Writes first ``rebalance`` the rows (by month when several months are written):
+with adaptive execution each writing task then holds rows of one month at
+about the advisory partition size, and skewed months are split, so a large
+close produces a few well-sized files per month instead of one small file per
+month from every upstream task.
 """
 
 from __future__ import annotations
@@ -26,14 +32,15 @@ def month_path(root: str, month: str) -> str:
 
 def write_ledger_month(ledger: DataFrame, root: str, month: str) -> None:
     """Replace month ``month`` of the store with the ledger rows of that month."""
-    rows = ledger.where(F.col(PARTITION) == F.lit(month)).drop(PARTITION)
+    rows = ledger.where(F.col(PARTITION) == F.lit(month)).drop(PARTITION).hint("rebalance")
     rows.write.mode("overwrite").parquet(month_path(root, month))
 
 
 def write_ledger_months(ledger: DataFrame, root: str) -> None:
     """Replace the months present in ``ledger``; other stored months stay as they are."""
     (
-        ledger.write.mode("overwrite")
+        ledger.hint("rebalance", PARTITION)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(root)
@@ -42,7 +49,13 @@ def write_ledger_months(ledger: DataFrame, root: str) -> None:
 
 def replace_ledger(ledger: DataFrame, root: str) -> None:
     """Replace the whole store with ``ledger``, one partition per month."""
-    ledger.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(root)
+    (
+        ledger.hint("rebalance", PARTITION)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(PARTITION)
+        .parquet(root)
+    )
 
 
 def read_ledger(spark: SparkSession, root: str, months: Iterable[str] | None = None) -> DataFrame:
