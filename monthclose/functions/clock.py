@@ -12,12 +12,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
     r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 )
 OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
+def wall_clock_sql(x: str) -> str:
+    """SQL form of ``wall_clock``."""
+    return f"CASE WHEN {x} RLIKE '{ISO_TEXT}' THEN try_cast(regexp_replace({x}, '{OFFSET}', '') AS TIMESTAMP_NTZ) END"
+
+
+def yyyymm_sql(x: str) -> str:
+    """SQL form of ``yyyymm``."""
+    return f"lpad(CAST(year({x}) * 100 + month({x}) AS STRING), 6, '0')"
+
+
+def ddmmyyyy_sql(x: str) -> str:
+    """SQL form of ``ddmmyyyy``."""
+    parts = [f"lpad(CAST(day({x}) AS STRING), 2, '0')", f"lpad(CAST(month({x}) AS STRING), 2, '0')", f"lpad(CAST(year({x}) AS STRING), 4, '0')"]
+    return f"concat({parts[0]}, '/', {parts[1]}, '/', {parts[2]})"
+
+
 def wall_clock(text: Column) -> Column:
     """ISO date-time text to ``timestamp_ntz`` as written; NULL if not valid."""
     return F.when(

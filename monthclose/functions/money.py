@@ -20,7 +20,35 @@ VAT_RATE = DecimalType(5, 4)
 
 # An optional minus, digits, and an optional point with digits. The exponent
 # part only appears when Spark renders a JSON number that was written with one.
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+
+# SQL text forms, for expressions built inside higher-order functions.
+MONEY_SQL = "DECIMAL(18,4)"
+RATE_SQL = "DECIMAL(9,6)"
+ZERO_SQL = f"CAST(0 AS {MONEY_SQL})"
+
+
+def number_ok_sql(x: str) -> str:
+    """SQL: the text ``x`` is NULL or a plain decimal number."""
+    return f"({x} IS NULL OR {x} RLIKE '{NUMBER_TEXT}')"
+
+
+def money_sql(x: str) -> str:
+    return f"try_cast({x} AS {MONEY_SQL})"
+
+
+def money_sum_sql(array: str, var: str = "x", value: str | None = None) -> str:
+    """SQL: sum of ``value`` (over ``var`` in ``array``), NULLs skipped, 0 when empty or NULL."""
+    value = var if value is None else value
+    acc = f"sum_{var}"
+    step = f"CAST({acc} + coalesce({value}, {ZERO_SQL}) AS {MONEY_SQL})"
+    return f"coalesce(aggregate({array}, {ZERO_SQL}, ({acc}, {var}) -> {step}), {ZERO_SQL})"
+
+
+def money_sum_or_null_sql(array: str, var: str = "x", value: str | None = None) -> str:
+    """SQL: like ``money_sum_sql`` but NULL when no element has a value, as SQL ``SUM``."""
+    value = var if value is None else value
+    return f"CASE WHEN coalesce(exists({array}, {var} -> {value} IS NOT NULL), false) THEN {money_sum_sql(array, var, value)} END"
 
 
 def zero() -> Column:

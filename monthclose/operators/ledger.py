@@ -26,8 +26,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from monthclose.functions.clock import ddmmyyyy, yyyymm
-from monthclose.functions.money import MONEY, RATE, zero
+from monthclose.functions.clock import ddmmyyyy, ddmmyyyy_sql, yyyymm, yyyymm_sql
+from monthclose.functions.money import MONEY, RATE, ZERO_SQL, zero
 from monthclose.functions.text import TAG_KEYWORDS, TAX_EXCLUSIVE_COUNTRIES
 from monthclose.operators.orders import (
     first_tax_rate,
@@ -41,7 +41,7 @@ from monthclose.operators.orders import (
     state_code,
     tag_flags,
 )
-from monthclose.operators.refunds import refund_details, same_month_summary
+from monthclose.operators.refunds import month_literal, refund_details, same_month_summary
 
 _S, _M, _I = StringType(), DecimalType(18, 4), IntegerType()
 
@@ -110,97 +110,72 @@ def order_month_of(ts: Column) -> Column:
     return yyyymm(ts)
 
 
-def _common(month: Column) -> dict[str, Column]:
-    return {
-        "order_id": F.col("order_id"),
-        "order_name": F.col("order_name"),
-        "order_month_yyyymm": month,
-        "order_date": F.col("_date"),
-        "shipping_country_code": F.col("country_code"),
-        "shipping_state_code": F.col("_state"),
-        "payment_currency": F.col("_pay"),
-    }
+def _row_sql(values: dict[str, str]) -> str:
+    """SQL ``named_struct`` of the 26 ledger columns, each cast to its ledger type."""
+    fields = ", ".join(f"'{f.name}', CAST({values[f.name]} AS {f.dataType.simpleString()})" for f in LEDGER_SCHEMA.fields)
+    return f"named_struct({fields})"
 
 
-def _tail() -> dict[str, Column]:
-    cols = {name: F.col(name) for name in TAG_KEYWORDS}
-    cols.update(
-        {
-            "tags": F.col("tags"),
-            "payment_gateway_names": F.col("payment_gateway_names"),
-            "order_note": F.col("_note"),
-        }
-    )
-    return cols
-
-
-def _as_row(values: dict[str, Column]) -> Column:
-    return F.struct(*[values[f.name].cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields])
-
+def _shared(month: str) -> dict[str, str]:
+    """Columns an order row and its reversal rows share."""
+    values = {
+        "order_id": "order_id",
+        "order_name": "order_name",
+        "order_month_yyyymm": month,
+        "order_date": "_date",
+        "shipping_country_code": "country_code",
+        "shipping_state_code": "_state",
+        "payment_currency": "_pay",
+        "tags": "tags",
+        "payment_gateway_names": "payment_gateway_names",
+        "order_note": "_note",
+    }
+    values.update({name: name for name in TAG_KEYWORDS})
+    return values
+
+
+ORDER_ROW_SQL = _row_sql(
+    {
+        **_shared("_om"),
+        "tax_rate": "CASE WHEN _shown_gross = 0 THEN 0 ELSE _rate END",
+        "subtotal_presentment_original": "subtotal",
+        "shipping_presentment_original": "_ship",
+        "tax_presentment_original": "total_tax",
+        "gross_presentment_original": "_gross",
+        "net_presentment_original": "_net",
+        "shown_gross_presentment": "_shown_gross",
+        "shown_tax_presentment": "CASE WHEN _shown_gross = 0 THEN 0 ELSE _shown_tax END",
+        "shown_net_presentment": "_shown_net",
+        "same_month_refund_date": f"CASE WHEN _sm.refund_ops_count > 0 THEN {ddmmyyyy_sql('_sm.last_refund_at')} END",
+        "same_month_refund_yyyymm": f"CASE WHEN _sm.refund_ops_count > 0 THEN {yyyymm_sql('_sm.last_refund_at')} END",
+        "same_month_refund_amount_presentment": "CASE WHEN _sm.refund_ops_count > 0 THEN -_sm.refund_amount END",
+    }
+)
 
-def _order_row() -> Column:
-    s = F.col("_sm")
-    gross, tax = F.col("_gross"), F.col("total_tax")
-    shown_gross, shown_tax, shown_net = shown_amounts(gross, tax, s["refund_amount"], s["refund_tax"])
-    refund_date, refund_month, refund_amount = refund_fields(s)
-    values = _common(F.col("_om"))
-    values.update(
-        {
-            "tax_rate": suppress_zero_gross(shown_gross, F.col("_rate"), F.lit(0).cast(RATE)),
-            "subtotal_presentment_original": F.col("subtotal"),
-            "shipping_presentment_original": F.col("_ship"),
-            "tax_presentment_original": tax,
-            "gross_presentment_original": gross,
-            "net_presentment_original": F.col("_net"),
-            "shown_gross_presentment": shown_gross,
-            "shown_tax_presentment": suppress_zero_gross(shown_gross, shown_tax, zero()),
-            "shown_net_presentment": shown_net,
-        }
-    )
-    values.update(_tail())
-    values.update(
-        {
-            "same_month_refund_date": refund_date,
-            "same_month_refund_yyyymm": refund_month,
-            "same_month_refund_amount_presentment": refund_amount,
-        }
-    )
-    return _as_row(values)
-
-
-def _reversal_row(r: Column) -> Column:
-    """The negative row of one refund booked in its own month."""
-    a, x = r["pay_amount"], F.coalesce(r["line_tax"], zero())
-    none = F.lit(None).cast(MONEY)
-    values = _common(r["month"])
-    values.update(
-        {
-            "tax_rate": F.col("_rate"),
-            "subtotal_presentment_original": none,
-            "shipping_presentment_original": none,
-            "tax_presentment_original": none,
-            "gross_presentment_original": none,
-            "net_presentment_original": none,
-            "shown_gross_presentment": (-a).cast(MONEY),
-            "shown_tax_presentment": F.when(a == 0, zero()).otherwise((-x).cast(MONEY)),
-            "shown_net_presentment": (x - a).cast(MONEY),
-        }
-    )
-    values.update(_tail())
-    values.update(
-        {
-            "same_month_refund_date": ddmmyyyy(r["created_at"]),
-            "same_month_refund_yyyymm": r["month"],
-            "same_month_refund_amount_presentment": none,
-        }
-    )
-    return _as_row(values)
+# The negative row of refund ``r`` (from the ``_refunds`` details) booked in its own month.
+REVERSAL_ROW_SQL = _row_sql(
+    {
+        **_shared("r.month"),
+        "tax_rate": "_rate",
+        "subtotal_presentment_original": "NULL",
+        "shipping_presentment_original": "NULL",
+        "tax_presentment_original": "NULL",
+        "gross_presentment_original": "NULL",
+        "net_presentment_original": "NULL",
+        "shown_gross_presentment": "-r.pay_amount",
+        "shown_tax_presentment": f"CASE WHEN r.pay_amount = 0 THEN {ZERO_SQL} ELSE -coalesce(r.line_tax, {ZERO_SQL}) END",
+        "shown_net_presentment": f"coalesce(r.line_tax, {ZERO_SQL}) - r.pay_amount",
+        "same_month_refund_date": ddmmyyyy_sql("r.created_at"),
+        "same_month_refund_yyyymm": "r.month",
+        "same_month_refund_amount_presentment": "NULL",
+    }
+)
 
 
-def _wanted(month: Column, months: list[str] | None) -> Column:
+def _wanted(month: str, months: list[str] | None) -> str:
     if months is None:
-        return month.isNotNull()
-    return month.isin(months)
+        return f"{month} IS NOT NULL"
+    return f"{month} IN ({', '.join(month_literal(m) for m in months)})"
 
 
 def with_ledger_inputs(
@@ -218,13 +193,21 @@ def with_ledger_inputs(
         shipping_amount().alias("_ship"),
         *tag_flags(),
     )
-    base = base.select("*", refund_details(F.col("refunds"), F.col("_pay")).alias("_refunds"))
-    gross = gross_original(F.col("_ship"), tax_exclusive)
-    base = base.select("*", gross.alias("_gross"))
-    return base.select(
+    base = base.select(
+        "*",
+        refund_details("refunds", "_pay").alias("_refunds"),
+        gross_original(F.col("_ship"), tax_exclusive).alias("_gross"),
+    )
+    base = base.select(
         "*",
         net_original(F.col("_gross")).alias("_net"),
-        same_month_summary(F.col("_om"), F.col("_refunds"), dedupe).alias("_sm"),
+        same_month_summary("_om", "_refunds", dedupe).alias("_sm"),
+    )
+    shown_gross, shown_tax, shown_net = shown_amounts(
+        F.col("_gross"), F.col("total_tax"), F.col("_sm.refund_amount"), F.col("_sm.refund_tax")
+    )
+    return base.select(
+        "*", shown_gross.alias("_shown_gross"), shown_tax.alias("_shown_tax"), shown_net.alias("_shown_net")
     )
 
 
@@ -242,22 +225,17 @@ def sales_ledger(
     """
     months = None if months is None else sorted(set(months))
     if months is not None:
-        touched = order_month().isin(months) | F.coalesce(
-            F.exists(F.col("refunds"), lambda r: order_month_of(r["created_at"]).isin(months)), F.lit(False)
+        in_months = _wanted(yyyymm_sql("r.created_at"), months)
+        touched = F.expr(
+            f"{_wanted(yyyymm_sql('created_at'), months)} OR coalesce(exists(refunds, r -> {in_months}), false)"
         )
         orders = orders.where(touched)
     src = with_ledger_inputs(orders, dedupe, tax_exclusive)
-    om = F.col("_om")
-    order_rows = F.filter(F.array(_order_row()), lambda _: _wanted(om, months))
-    reversals = F.transform(
-        F.filter(
-            F.col("_refunds"),
-            lambda r: om.isNotNull() & r["month"].isNotNull() & (r["month"] != om) & _wanted(r["month"], months),
-        ),
-        _reversal_row,
-    )
-    rows = F.concat(order_rows, F.coalesce(reversals, F.filter(order_rows, lambda _: F.lit(False))))
-    return src.select(F.inline(rows))
+    order_rows = f"filter(array({ORDER_ROW_SQL}), x -> {_wanted('_om', months)})"
+    reversal_filter = f"_om IS NOT NULL AND r.month IS NOT NULL AND r.month <> _om AND {_wanted('r.month', months)}"
+    reversals = f"transform(filter(_refunds, r -> {reversal_filter}), r -> {REVERSAL_ROW_SQL})"
+    no_rows = f"CAST(array() AS ARRAY<{LEDGER_SCHEMA.simpleString()}>)"
+    return src.select(F.expr(f"inline(concat({order_rows}, coalesce({reversals}, {no_rows})))"))
 
 
 def sort_ledger(ledger: DataFrame) -> DataFrame:
@@ -310,20 +288,19 @@ def month_order_values(orders: DataFrame, month: str, dedupe: bool = False) -> D
 
 def reversal_rows(orders: DataFrame, month: str) -> DataFrame:
     """Reversal rows of ``month`` with the refund position (one per refund of another month's order)."""
+    m = month_literal(month)
     src = with_ledger_inputs(orders)
-    om = F.col("_om")
-    m = F.lit(month)
     rev = src.select(
         "order_id",
         "_date",
         "_rate",
-        F.explode(F.filter(F.col("_refunds"), lambda r: om.isNotNull() & (r["month"] == m) & (om != m))).alias("r"),
+        F.expr(f"explode(filter(_refunds, r -> _om IS NOT NULL AND r.month = {m} AND _om <> {m}))").alias("r"),
     )
     a, x = F.col("r.pay_amount"), F.coalesce(F.col("r.line_tax"), zero())
     return rev.select(
         "order_id",
         F.col("r.pos").alias("refund_pos"),
-        m.alias("order_month_yyyymm"),
+        F.lit(month).alias("order_month_yyyymm"),
         F.col("_date").alias("order_date"),
         F.col("_rate").alias("tax_rate"),
         (-a).cast(MONEY).alias("shown_gross_presentment"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthclose.functions.clock import ddmmyyyy, yyyymm
-from monthclose.functions.money import MONEY, RATE, money_sum, zero
+from monthclose.functions.money import MONEY, RATE, money_sum_sql, zero
 from monthclose.functions.text import TAG_KEYWORDS, TAX_EXCLUSIVE_COUNTRIES, clean_note, tag_flag
 
 
@@ -43,11 +43,8 @@ def first_tax_rate() -> Column:
 
 def shipping_amount() -> Column:
     """Shipping lines at their discounted price, else price minus allocations."""
-
-    def line_value(sl: Column) -> Column:
-        return F.coalesce(sl["discounted_price"], sl["price"] - money_sum(sl["allocations"]))
-
-    return money_sum(F.col("shipping_lines"), line_value)
+    line_value = f"coalesce(sl.discounted_price, sl.price - {money_sum_sql('sl.allocations', 'a')})"
+    return F.expr(money_sum_sql("shipping_lines", "sl", line_value))
 
 
 def tag_flags() -> list[Column]:

@@ -17,75 +17,77 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
-from monthclose.functions.clock import yyyymm
-from monthclose.functions.money import MONEY, money_sum, money_sum_or_null
+from monthclose.functions.clock import yyyymm, yyyymm_sql
+from monthclose.functions.money import MONEY, MONEY_SQL, money_sum_or_null, money_sum_or_null_sql, money_sum_sql
 from monthclose.operators.orders import in_month, order_month, payment_currency
 
 
-def _no_ids() -> Column:
-    return F.array().cast(ArrayType(StringType()))
+PAY_CURRENCY_SQL = "coalesce(presentment_currency, currency)"
 
 
-def refund_details(refunds: Column = None, pay_currency: Column = None) -> Column:
-    """Each refund with its month and payment-currency and tax totals.
+def month_literal(month: str) -> str:
+    """A ``yyyyMM`` month as a SQL literal."""
+    if not (len(month) == 6 and month.isdigit()):
+        raise ValueError(f"month must be yyyyMM, not {month!r}")
+    return f"'{month}'"
+
+
+def refund_details_sql(refunds: str = "refunds", pay_currency: str = PAY_CURRENCY_SQL) -> str:
+    paid = f"filter(r.transactions, t -> t.currency = {pay_currency})"
+    return f"""transform({refunds}, r -> named_struct(
+  'pos', r.pos,
+  'id', r.id,
+  'created_at', r.created_at,
+  'month', {yyyymm_sql("r.created_at")},
+  'pay_amount', {money_sum_sql(paid, "t", "t.amount")},
+  'pay_count', coalesce(size({paid}), 0),
+  'pay_ids', coalesce(filter(transform({paid}, t -> t.id), i -> i IS NOT NULL), CAST(array() AS ARRAY<STRING>)),
+  'line_tax', {money_sum_or_null_sql("r.line_taxes")}))"""
+
+
+def refund_details(refunds: str = "refunds", pay_currency: str = PAY_CURRENCY_SQL) -> Column:
+    """Each refund of the array column ``refunds`` with its month and totals.
 
     Added fields: ``month``; ``pay_amount`` and ``pay_count`` (sum and count of
-    transactions in the payment currency; NULL amounts are counted but not
-    summed); ``pay_ids`` (their non-NULL ids); ``line_tax`` (sum of line tax,
-    NULL when no line has one).
+    transactions in the payment currency ``pay_currency``, a SQL expression;
+    NULL amounts are counted but not summed); ``pay_ids`` (their non-NULL ids);
+    ``line_tax`` (sum of line tax, NULL when no line has one).
     """
-    refunds = F.col("refunds") if refunds is None else refunds
-    pay_currency = payment_currency() if pay_currency is None else pay_currency
-
-    def detail(r: Column) -> Column:
-        paid = F.filter(r["transactions"], lambda t: t["currency"] == pay_currency)
-        return F.struct(
-            r["pos"].alias("pos"),
-            r["id"].alias("id"),
-            r["created_at"].alias("created_at"),
-            yyyymm(r["created_at"]).alias("month"),
-            money_sum(paid, lambda t: t["amount"]).alias("pay_amount"),
-            F.coalesce(F.size(paid), F.lit(0)).alias("pay_count"),
-            F.coalesce(F.filter(F.transform(paid, lambda t: t["id"]), lambda i: i.isNotNull()), _no_ids()).alias(
-                "pay_ids"
-            ),
-            money_sum_or_null(r["line_taxes"]).alias("line_tax"),
-        )
-
-    return F.transform(refunds, detail)
-
-
-def same_month_summary(month: Column, details: Column, dedupe: bool = False) -> Column:
-    """Struct of the refunds of ``details`` created in ``month``.
+    return F.expr(refund_details_sql(refunds, pay_currency))
+
+
+def same_month_summary(month: str, details: str, dedupe: bool = False) -> Column:
+    """Struct summarising the refunds of column ``details`` created in ``month`` (SQL text).
 
     Fields: ``refund_amount``, ``refund_tax``, ``first_refund_at``,
     ``last_refund_at``, ``refund_ops_count``, plus ``refund_groups`` (R) and
     ``paid_transactions`` (T).
     """
-    same = F.filter(details, lambda r: r["month"] == month)
-    t = F.coalesce(F.aggregate(same, F.lit(0), lambda acc, r: acc + r["pay_count"]), F.lit(0))
-    a = money_sum(same, lambda r: r["pay_amount"])
-    groups = F.coalesce(F.size(F.array_distinct(F.transform(same, lambda r: F.struct(r["id"], r["created_at"])))), F.lit(0))
-    x = money_sum(same, lambda r: r["line_tax"])
-    paid_times = F.transform(F.filter(same, lambda r: r["pay_count"] > 0), lambda r: r["created_at"])
-    all_times = F.transform(same, lambda r: r["created_at"])
-    times = F.when(t > 0, paid_times).otherwise(all_times)
-    ops = F.coalesce(F.size(F.array_distinct(F.flatten(F.transform(same, lambda r: r["pay_ids"])))), F.lit(0))
+    same = f"filter({details}, r -> r.month = {month})"
+    t = f"coalesce(aggregate({same}, 0, (acc, r) -> acc + r.pay_count), 0)"
+    a = money_sum_sql(same, "r", "r.pay_amount")
+    groups = f"coalesce(size(array_distinct(transform({same}, r -> named_struct('id', r.id, 'at', r.created_at)))), 0)"
+    x = money_sum_sql(same, "r", "r.line_tax")
+    times = (
+        f"CASE WHEN {t} > 0 THEN transform(filter({same}, r -> r.pay_count > 0), r -> r.created_at) "
+        f"ELSE transform({same}, r -> r.created_at) END"
+    )
+    ops = f"coalesce(size(array_distinct(flatten(transform({same}, r -> r.pay_ids)))), 0)"
     if dedupe:
         amount, tax = a, x
     else:
-        amount = (a * groups).cast(MONEY)
-        tax = (x * F.greatest(t, F.lit(1))).cast(MONEY)
-    return F.struct(
-        amount.alias("refund_amount"),
-        tax.alias("refund_tax"),
-        F.array_min(times).alias("first_refund_at"),
-        F.array_max(times).alias("last_refund_at"),
-        ops.alias("refund_ops_count"),
-        groups.alias("refund_groups"),
-        t.alias("paid_transactions"),
+        amount = f"CAST({a} * {groups} AS {MONEY_SQL})"
+        tax = f"CAST({x} * greatest({t}, 1) AS {MONEY_SQL})"
+    return F.expr(
+        f"""named_struct(
+  'refund_amount', {amount},
+  'refund_tax', {tax},
+  'first_refund_at', array_min({times}),
+  'last_refund_at', array_max({times}),
+  'refund_ops_count', {ops},
+  'refund_groups', {groups},
+  'paid_transactions', {t})"""
     )
 
 
@@ -189,8 +191,8 @@ def refund_taxes(orders: DataFrame, month: str) -> DataFrame:
 
 def refund_summary(orders: DataFrame, month: str, dedupe: bool = False) -> DataFrame:
     """Per order of ``month``: refunded amount and tax, first and last refund time, ops count."""
-    month_orders = in_month(orders, month)
-    s = same_month_summary(F.lit(month), refund_details(), dedupe).alias("s")
+    month_orders = in_month(orders, month).withColumn("_details", refund_details())
+    s = same_month_summary(month_literal(month), "_details", dedupe).alias("s")
     return month_orders.select("order_id", s).select(
         "order_id",
         "s.refund_amount",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthclose.functions.clock import yyyymm
-from monthclose.functions.money import MONEY, TOTAL, money_sum
+from monthclose.functions.money import MONEY, TOTAL, money_sum_sql
 from monthclose.operators import refunds as rops
 from monthclose.operators.ledger import month_order_values, reversal_rows
 from monthclose.operators.orders import in_month, payment_currency, with_original_amounts
@@ -88,10 +88,10 @@ def refund_reversal_rows(spark: SparkSession, data_dir: str, month: str = TARGET
 def refund_overcount_audit(spark: SparkSession, data_dir: str, month: str = TARGET_MONTH) -> DataFrame:
     """Orders whose refunded amount or tax changes when each refund is counted once."""
     o = with_original_amounts(in_month(orders(spark, data_dir), month))
-    m = F.lit(month)
+    m = rops.month_literal(month)
     o = o.withColumn("_details", rops.refund_details())
-    counted = rops.same_month_summary(m, F.col("_details"), dedupe=False)
-    once = rops.same_month_summary(m, F.col("_details"), dedupe=True)
+    counted = rops.same_month_summary(m, "_details", dedupe=False)
+    once = rops.same_month_summary(m, "_details", dedupe=True)
     per = o.select("order_id", "gross_presentment_original", counted.alias("c"), once.alias("o"))
     gross = F.col("gross_presentment_original")
 
@@ -181,11 +181,10 @@ def late_refunds_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_refunded_customers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` customers with the largest refunded amount on euro orders."""
     o = orders(spark, data_dir).where((payment_currency() == "EUR") & F.col("customer_id").isNotNull())
-    details = rops.refund_details()
     per_order = o.select(
         "customer_id",
         F.coalesce(F.size("refunds"), F.lit(0)).alias("refunds"),
-        money_sum(details, lambda r: r["pay_amount"]).alias("refund_amount"),
+        F.expr(money_sum_sql(rops.refund_details_sql(), "r", "r.pay_amount")).alias("refund_amount"),
     )
     per_customer = per_order.groupBy("customer_id").agg(
         F.sum("refunds").cast("bigint").alias("refunds"), F.sum("refund_amount").cast(TOTAL).alias("refund_amount")

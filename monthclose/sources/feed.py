@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from monthclose.functions.clock import timestamp_text_ok, wall_clock
-from monthclose.functions.money import number_text_ok, presentment, to_money, to_rate
+from monthclose.functions.clock import wall_clock, wall_clock_sql
+from monthclose.functions.money import RATE_SQL, money_sql, number_ok_sql, presentment, to_money
 
 S = StringType()
 CORRUPT = "_corrupt_record"
@@ -96,77 +96,69 @@ JSON_OPTIONS = {
 REASONS = ("null_document", "not_json_object", "bad_number", "bad_timestamp")
 
 
-def _all(array: Column, predicate) -> Column:
-    """``forall`` that treats a NULL array as satisfied."""
-    return F.coalesce(F.forall(array, predicate), F.lit(True))
-
-
-def _numbers_ok(d: Column) -> Column:
-    return (
-        number_text_ok(presentment(d["subtotal_price_set"]))
-        & number_text_ok(presentment(d["total_tax_set"]))
-        & _all(d["tax_lines"], lambda tl: number_text_ok(tl["rate"]))
-        & _all(
-            d["shipping_lines"],
-            lambda sl: number_text_ok(presentment(sl["price_set"]))
-            & number_text_ok(presentment(sl["discounted_price_set"]))
-            & _all(sl["discount_allocations"], lambda da: number_text_ok(presentment(da["amount_set"]))),
-        )
-        & _all(
-            d["refunds"],
-            lambda r: _all(r["transactions"], lambda t: number_text_ok(t["amount"]))
-            & _all(r["refund_line_items"], lambda li: number_text_ok(presentment(li["total_tax_set"]))),
-        )
-    )
-
+def _all(array: str, var: str, predicate: str) -> str:
+    """SQL ``forall`` that treats a NULL array as satisfied."""
+    return f"coalesce(forall({array}, {var} -> {predicate}), true)"
 
-def _timestamps_ok(d: Column) -> Column:
-    return timestamp_text_ok(d["created_at"]) & _all(d["refunds"], lambda r: timestamp_text_ok(r["created_at"]))
 
+def _amount(money_set: str) -> str:
+    return f"{money_set}.presentment_money.amount"
 
-def _reason(missing: Column, d: Column) -> Column:
-    return (
-        F.when(missing, F.lit("null_document"))
-        .when(d.isNull() | d[CORRUPT].isNotNull(), F.lit("not_json_object"))
-        .when(~_numbers_ok(d), F.lit("bad_number"))
-        .when(~_timestamps_ok(d), F.lit("bad_timestamp"))
-    )
 
-
-def _typed_refunds(d: Column) -> Column:
-    return F.transform(
-        d["refunds"],
-        lambda r, i: F.struct(
-            i.alias("pos"),
-            r["id"].alias("id"),
-            wall_clock(r["created_at"]).alias("created_at"),
-            F.transform(
-                r["transactions"],
-                lambda t, j: F.struct(
-                    j.alias("pos"),
-                    t["id"].alias("id"),
-                    to_money(t["amount"]).alias("amount"),
-                    t["currency"].alias("currency"),
-                ),
-            ).alias("transactions"),
-            F.transform(r["refund_line_items"], lambda li: to_money(presentment(li["total_tax_set"]))).alias(
-                "line_taxes"
+NUMBERS_OK_SQL = " AND ".join(
+    [
+        number_ok_sql(_amount("d.subtotal_price_set")),
+        number_ok_sql(_amount("d.total_tax_set")),
+        _all("d.tax_lines", "tl", number_ok_sql("tl.rate")),
+        _all(
+            "d.shipping_lines",
+            "sl",
+            " AND ".join(
+                [
+                    number_ok_sql(_amount("sl.price_set")),
+                    number_ok_sql(_amount("sl.discounted_price_set")),
+                    _all("sl.discount_allocations", "da", number_ok_sql(_amount("da.amount_set"))),
+                ]
             ),
         ),
-    )
+        _all(
+            "d.refunds",
+            "r",
+            _all("r.transactions", "t", number_ok_sql("t.amount"))
+            + " AND "
+            + _all("r.refund_line_items", "li", number_ok_sql(_amount("li.total_tax_set"))),
+        ),
+    ]
+)
 
 
-def _typed_shipping_lines(d: Column) -> Column:
-    return F.transform(
-        d["shipping_lines"],
-        lambda sl: F.struct(
-            to_money(presentment(sl["price_set"])).alias("price"),
-            to_money(presentment(sl["discounted_price_set"])).alias("discounted_price"),
-            F.transform(sl["discount_allocations"], lambda da: to_money(presentment(da["amount_set"]))).alias(
-                "allocations"
-            ),
-        ),
-    )
+def _timestamp_ok(x: str) -> str:
+    return f"({x} IS NULL OR {wall_clock_sql(x)} IS NOT NULL)"
+
+
+TIMESTAMPS_OK_SQL = _timestamp_ok("d.created_at") + " AND " + _all("d.refunds", "r", _timestamp_ok("r.created_at"))
+
+REASON_SQL = f"""CASE
+  WHEN _missing THEN 'null_document'
+  WHEN d IS NULL OR d.{CORRUPT} IS NOT NULL THEN 'not_json_object'
+  WHEN NOT ({NUMBERS_OK_SQL}) THEN 'bad_number'
+  WHEN NOT ({TIMESTAMPS_OK_SQL}) THEN 'bad_timestamp'
+END"""
+
+TYPED_REFUNDS_SQL = f"""transform(d.refunds, (r, i) -> named_struct(
+  'pos', i,
+  'id', r.id,
+  'created_at', {wall_clock_sql("r.created_at")},
+  'transactions', transform(r.transactions, (t, j) -> named_struct(
+      'pos', j, 'id', t.id, 'amount', {money_sql("t.amount")}, 'currency', t.currency)),
+  'line_taxes', transform(r.refund_line_items, li -> {money_sql(_amount("li.total_tax_set"))})))"""
+
+TYPED_SHIPPING_LINES_SQL = f"""transform(d.shipping_lines, sl -> named_struct(
+  'price', {money_sql(_amount("sl.price_set"))},
+  'discounted_price', {money_sql(_amount("sl.discounted_price_set"))},
+  'allocations', transform(sl.discount_allocations, da -> {money_sql(_amount("da.amount_set"))})))"""
+
+TAX_RATES_SQL = f"transform(d.tax_lines, tl -> try_cast(tl.rate AS {RATE_SQL}))"
 
 
 # Columns of a typed delivery, in order.
@@ -227,7 +219,7 @@ def parse_deliveries(raw: DataFrame) -> DataFrame:
         "order_id",
         "synced_at",
         "customer_id",
-        _reason(F.col("_missing"), d).alias("reason"),
+        F.expr(REASON_SQL).alias("reason"),
         d["name"].alias("order_name"),
         d["created_at"].alias("created_at_text"),
         wall_clock(d["created_at"]).alias("created_at"),
@@ -242,9 +234,9 @@ def parse_deliveries(raw: DataFrame) -> DataFrame:
         d["order"]["note"].alias("order_note"),
         to_money(presentment(d["subtotal_price_set"])).alias("subtotal"),
         to_money(presentment(d["total_tax_set"])).alias("total_tax"),
-        F.transform(d["tax_lines"], lambda tl: to_rate(tl["rate"])).alias("tax_rates"),
-        _typed_shipping_lines(d).alias("shipping_lines"),
-        _typed_refunds(d).alias("refunds"),
+        F.expr(TAX_RATES_SQL).alias("tax_rates"),
+        F.expr(TYPED_SHIPPING_LINES_SQL).alias("shipping_lines"),
+        F.expr(TYPED_REFUNDS_SQL).alias("refunds"),
     )
 
 
