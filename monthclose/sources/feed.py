@@ -188,15 +188,17 @@ TYPED_COLUMNS = (
 
 
 def spread_for_parsing(raw: DataFrame) -> DataFrame:
-    """Round-robin the deliveries over every core when the scan gives fewer partitions.
+    """Hash the deliveries by ``order_id`` over every core when the scan gives fewer partitions.
 
     Parsing is CPU-bound. A large feed is scanned as many file splits and is
     left as it is; a small one stored in a few row groups would otherwise be
-    parsed by a few tasks only.
+    parsed by a few tasks only. Hashing by ``order_id`` (rather than
+    round-robin) needs no pre-sort, and the latest-version aggregate reuses the
+    partitioning, so the plan still has a single exchange.
     """
     cores = raw.sparkSession.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
+        return raw.repartition(cores, "order_id")
     return raw
 
 
