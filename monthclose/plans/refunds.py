@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from monthclose.operators import refunds as rops
 from monthclose.operators.ledger import month_order_values, reversal_rows
 from monthclose.operators.orders import in_month, payment_currency, with_original_amounts
 from monthclose.plans.orders import TARGET_MONTH, feed, orders
-from monthclose.sources.feed import parse_deliveries
+from monthclose.session import new_run_dir
+from monthclose.sources.feed import latest_deliveries, parse_deliveries
 
 
 def refunds_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,18 +157,27 @@ def _month_close(month_text) -> F.Column:
 
 
 def late_refunds_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refunds first seen in the feed after their month closed, so closed ledgers need a rerun."""
-    raw = feed(spark, data_dir)
+    """Refunds first seen in the feed after their month closed, so closed ledgers need a rerun.
+
+    The feed is parsed once into a staged table; both the first sighting of
+    each refund id (over all readable deliveries) and the current refunds are
+    read from it.
+    """
+    staged_path = os.path.join(new_run_dir(spark, "late_refunds"), "deliveries")
+    parse_deliveries(feed(spark, data_dir)).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    readable = staged.where(F.col("reason").isNull())
     seen = (
-        parse_deliveries(raw)
-        .where(F.col("reason").isNull())
-        .select("order_id", "synced_at", F.explode(F.array_distinct(F.transform("refunds", lambda r: r["id"]))).alias("refund_id"))
+        readable.select(
+            "order_id", "synced_at", F.explode(F.array_distinct(F.transform("refunds", lambda r: r["id"]))).alias("refund_id")
+        )
         .where(F.col("refund_id").isNotNull())
         .groupBy("order_id", "refund_id")
         .agg(F.min("synced_at").alias("first_seen_at"))
     )
     current = (
-        orders(spark, data_dir)
+        latest_deliveries(staged)
+        .where(F.col("reason").isNull())
         .select("order_id", F.explode("refunds").alias("r"))
         .where(F.col("r.id").isNotNull() & F.col("r.created_at").isNotNull())
         .groupBy("order_id", F.col("r.id").alias("refund_id"))
