@@ -42,9 +42,6 @@ def wall_clock(text: Column) -> Column:
     )
 
 
-def timestamp_text_ok(text: Column) -> Column:
-    return text.isNull() | wall_clock(text).isNotNull()
-
 
 def has_offset(text: Column) -> Column:
     return text.rlike(OFFSET)

@@ -55,18 +55,11 @@ def zero() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-def number_text_ok(text: Column) -> Column:
-    """True when the text is NULL or a plain decimal number."""
-    return text.isNull() | text.rlike(NUMBER_TEXT)
-
 
 def to_money(text: Column) -> Column:
     return text.try_cast(MONEY)
 
 
-def to_rate(text: Column) -> Column:
-    return text.try_cast(RATE)
-
 
 def presentment(money_set: Column) -> Column:
     """The ``presentment_money.amount`` text of a Shopify-style money set."""
@@ -87,7 +80,3 @@ def money_sum_or_null(array: Column, value: Callable[[Column], Column] = lambda
     """Like SQL ``SUM``: NULL when no element has a non-NULL value."""
     has_value = F.exists(array, lambda x: value(x).isNotNull())
     return F.when(F.coalesce(has_value, F.lit(False)), money_sum(array, value))
-
-
-def as_money(c: Column) -> Column:
-    return c.cast(MONEY)

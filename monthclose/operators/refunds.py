@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from monthclose.functions.clock import yyyymm, yyyymm_sql
 from monthclose.functions.money import MONEY, MONEY_SQL, money_sum_or_null, money_sum_or_null_sql, money_sum_sql
-from monthclose.operators.orders import in_month, order_month, payment_currency
+from monthclose.operators.orders import in_month, payment_currency
 
 
 PAY_CURRENCY_SQL = "coalesce(presentment_currency, currency)"
