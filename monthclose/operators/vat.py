@@ -90,8 +90,8 @@ def _code() -> Column:
     return F.rtrim(F.col("shipping_country_code"))
 
 
-def validate_vat_rates(rates: DataFrame) -> DataFrame:
-    """One row per (distinct submitted row, broken rule), with the columns as submitted plus ``rule``."""
+def flag_vat_rates(rates: DataFrame) -> DataFrame:
+    """Distinct submitted rows, as submitted, with ``rules``: the table rules each breaks."""
     rows = rates.select(*RATE_COLUMNS).distinct().withColumn("_code", _code())
     null_field = (
         F.col("shipping_country_code").isNull()
@@ -99,47 +99,45 @@ def validate_vat_rates(rates: DataFrame) -> DataFrame:
         | F.col("zip_fin").isNull()
         | F.col("standard_rate").isNull()
     )
-    too_long = F.length("_code") > 2
     inverted = F.col("zip_ini") > F.col("zip_fin")
     key = ["_code", "zip_ini", "zip_fin"]
     keyed = F.col("_code").isNotNull() & F.col("zip_ini").isNotNull() & F.col("zip_fin").isNotNull()
-    same_key = F.count(F.lit(1)).over(Window.partitionBy(*key))
-    rows = rows.withColumn("_dup", keyed & (same_key > 1))
+    rows = rows.withColumn("_dup", keyed & (F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1))
 
     # Overlaps among clean rows: sort the distinct ranges of a code by start; a
     # range overlaps an earlier one when it starts at or before the greatest end
     # seen so far, and a later one when the next start is at or before its end.
-    clean = rows.where(~null_field & ~inverted).select("_code", "zip_ini", "zip_fin").distinct()
+    clean = rows.where(~null_field & ~inverted).select(*key).distinct()
     by_start = Window.partitionBy("_code").orderBy("zip_ini", "zip_fin")
     before = by_start.rowsBetween(Window.unboundedPreceding, -1)
     flagged = clean.select(
-        "_code",
-        "zip_ini",
-        "zip_fin",
+        *key,
         (
             F.coalesce(F.max("zip_fin").over(before) >= F.col("zip_ini"), F.lit(False))
             | F.coalesce(F.lead("zip_ini").over(by_start) <= F.col("zip_fin"), F.lit(False))
         ).alias("_overlap"),
     )
     rows = rows.join(flagged, key, "left")
-
     checks = [
         (null_field, "null_field"),
-        (too_long, "code_too_long"),
+        (F.length("_code") > 2, "code_too_long"),
         (inverted, "inverted_range"),
         (F.col("_dup"), "duplicate_key"),
-        (F.coalesce(F.col("_overlap"), F.lit(False)), "overlap"),
+        (F.col("_overlap"), "overlap"),
     ]
-    broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for cond, rule in checks]))
-    return rows.select(*RATE_COLUMNS, F.explode(broken).alias("rule"))
+    broken = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(rule)) for c, rule in checks]))
+    return rows.select(*RATE_COLUMNS, broken.alias("rules"))
+
+
+def validate_vat_rates(rates: DataFrame) -> DataFrame:
+    """One row per (distinct submitted row, broken rule), with the columns as submitted plus ``rule``."""
+    return flag_vat_rates(rates).select(*RATE_COLUMNS, F.explode("rules").alias("rule"))
 
 
 def valid_vat_rates(rates: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Distinct rows breaking no rule, codes without trailing spaces, missing dates set to ``as_of``."""
     day = F.lit(as_of or dt.date.today())
-    rows = rates.select(*RATE_COLUMNS).distinct()
-    bad = validate_vat_rates(rates).select(*RATE_COLUMNS).distinct()
-    good = rows.join(bad, [rows[c].eqNullSafe(bad[c]) for c in RATE_COLUMNS], "left_anti")
+    good = flag_vat_rates(rates).where(F.size("rules") == 0)
     return good.select(
         _code().alias("shipping_country_code"),
         "zip_ini",
