@@ -47,8 +47,9 @@ def shipping_amount() -> Column:
     return F.expr(money_sum_sql("shipping_lines", "sl", line_value))
 
 
-def tag_flags() -> list[Column]:
-    return [tag_flag(F.col("tags"), kw).alias(name) for name, kw in TAG_KEYWORDS.items()]
+def tag_flags(keywords: dict[str, str] = TAG_KEYWORDS) -> list[Column]:
+    """One 0/1 column per ``{flag column: keyword}`` entry."""
+    return [tag_flag(F.col("tags"), kw).alias(name) for name, kw in keywords.items()]
 
 
 def order_note() -> Column:
@@ -86,8 +87,8 @@ def with_tax_rate(orders: DataFrame) -> DataFrame:
     return orders.withColumn("tax_rate", first_tax_rate())
 
 
-def with_tag_flags(orders: DataFrame) -> DataFrame:
-    return orders.select("*", *tag_flags())
+def with_tag_flags(orders: DataFrame, keywords: dict[str, str] = TAG_KEYWORDS) -> DataFrame:
+    return orders.select("*", *tag_flags(keywords))
 
 
 def with_clean_note(orders: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from monthclose.functions.clock import has_offset, utc_wall_clock, yyyymm
 from monthclose.functions.money import TOTAL
 from monthclose.operators import orders as ops
+from monthclose.operators.preview import preview, preview_month
 from monthclose.session import new_run_dir
 from monthclose.sources.feed import current_orders, parse_deliveries, spread_for_parsing
 from monthclose.sources.tables import read_table
@@ -155,13 +156,12 @@ def month_order_ids(spark: SparkSession, data_dir: str, month: str = TARGET_MONT
 def preview_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery with the least order id and, for that order, the earliest sync."""
     raw = read_table(spark, data_dir, "json_orders")
-    return raw.orderBy("order_id", "synced_at").limit(1).select("order_id", "raw_json", "customer_id", "synced_at")
+    return preview(raw, 1, ["order_id", "synced_at"]).select("order_id", "raw_json", "customer_id", "synced_at")
 
 
 def preview_month_orders(spark: SparkSession, data_dir: str, month: str = TARGET_MONTH, n: int = 100) -> DataFrame:
     """Up to ``n`` flat orders of ``month`` (exact text match), lowest order ids first."""
-    flat = read_table(spark, data_dir, "shop_orders")
-    return flat.where(F.col("mes_yyyymm") == F.lit(month)).orderBy("order_id").limit(n)
+    return preview_month(read_table(spark, data_dir, "shop_orders"), month, n, ["order_id"])
 
 
 def order_month_shift_utc(spark: SparkSession, data_dir: str) -> DataFrame:
