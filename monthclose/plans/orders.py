@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthclose.functions.clock import has_offset, utc_wall_clock, yyyymm
@@ -182,18 +182,18 @@ def utc_date(ts) -> F.Column:
 
 def feed_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC delivery day: deliveries, repeated copies, new orders, updates and unreadable versions."""
-    raw = feed(spark, data_dir)
-    # Partition once by order so the version, first-delivery and join steps reuse it.
-    parsed = parse_deliveries(raw).select("order_id", "synced_at", "reason").repartition("order_id")
+    # Partition the parsed (narrow) rows once by order; the per-version grouping
+    # and the per-order first delivery then need no further exchange.
+    parsed = parse_deliveries(feed(spark, data_dir)).select("order_id", "synced_at", "reason").repartition("order_id")
     versions = parsed.groupBy("order_id", "synced_at").agg(
         F.count(F.lit(1)).alias("copies"), F.max(F.col("reason").isNotNull().cast("int")).alias("bad")
     )
-    first = versions.groupBy("order_id").agg(F.min("synced_at").alias("_first"))
-    v = versions.join(first, "order_id").select(
+    first = F.min("synced_at").over(Window.partitionBy("order_id"))
+    v = versions.select(
         utc_date(F.col("synced_at")).alias("sync_date"),
         "copies",
         "bad",
-        (F.col("synced_at") == F.col("_first")).cast("int").alias("is_first"),
+        (F.col("synced_at") == first).cast("int").alias("is_first"),
     )
     return v.groupBy("sync_date").agg(
         F.sum("copies").cast("bigint").alias("deliveries"),
