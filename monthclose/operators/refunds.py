@@ -117,6 +117,50 @@ def explode_refunds(orders: DataFrame) -> DataFrame:
     )
 
 
+def refund_booking(orders: DataFrame) -> DataFrame:
+    """How the ledger books each dated refund, totalled by refund month, booking and currency.
+
+    ``booking`` is ``netted`` (deducted in its order's row of the same month),
+    ``reversed`` (a reversal row in the refund's month) or ``unbooked`` (its
+    order has no creation date, so no ledger row). Amounts are counted once per
+    refund; ``foreign_amount`` sums the transactions in other currencies, which
+    no ledger row carries.
+    """
+    o = orders.select(
+        F.col("created_at").alias("order_created_at"),
+        payment_currency().alias("payment_currency"),
+        F.explode(refund_details()).alias("r"),
+        F.col("refunds"),
+    )
+    foreign = F.expr(
+        money_sum_sql(
+            "filter(get(refunds, r.pos).transactions, t -> NOT coalesce(t.currency = payment_currency, false))",
+            "t",
+            "t.amount",
+        )
+    )
+    order_month = yyyymm(F.col("order_created_at"))
+    booking = (
+        F.when(order_month.isNull(), F.lit("unbooked"))
+        .when(order_month == F.col("r.month"), F.lit("netted"))
+        .otherwise(F.lit("reversed"))
+    )
+    rows = o.where(F.col("r.month").isNotNull()).select(
+        F.col("r.month").alias("refund_month_yyyymm"),
+        booking.alias("booking"),
+        "payment_currency",
+        F.col("r.pay_amount").alias("amount"),
+        F.coalesce(F.col("r.line_tax"), F.lit(0).cast(MONEY)).alias("tax"),
+        foreign.alias("foreign"),
+    )
+    return rows.groupBy("refund_month_yyyymm", "booking", "payment_currency").agg(
+        F.count(F.lit(1)).alias("refunds"),
+        F.sum("amount").cast("decimal(28,4)").alias("refund_amount"),
+        F.sum("tax").cast("decimal(28,4)").alias("refund_tax"),
+        F.sum("foreign").cast("decimal(28,4)").alias("foreign_amount"),
+    )
+
+
 def refunds_unnest(orders: DataFrame) -> DataFrame:
     return explode_refunds(orders).select(
         "order_id",

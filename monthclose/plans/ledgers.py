@@ -209,6 +209,25 @@ def sales_summary_merge_other(
     return sales_summary(_history_months(spark, data_dir, months), merge_other=True)
 
 
+def close_control(ledger: DataFrame) -> DataFrame:
+    """Control figures per ledger month: row counts, shown totals, suppressed and refunded orders."""
+    order_row = F.col("shipping_presentment_original").isNotNull()
+    return ledger.groupBy("order_month_yyyymm").agg(
+        F.count(F.when(order_row, 1)).alias("order_rows"),
+        F.count(F.when(~order_row, 1)).alias("reversal_rows"),
+        F.sum("shown_gross_presentment").cast(TOTAL).alias("gross"),
+        F.sum("shown_tax_presentment").cast(TOTAL).alias("tax"),
+        F.sum("shown_net_presentment").cast(TOTAL).alias("net"),
+        F.count(F.when(order_row & (F.col("shown_gross_presentment") == 0), 1)).alias("zero_gross_orders"),
+        F.count(F.when(order_row & F.col("same_month_refund_date").isNotNull(), 1)).alias("refunded_orders"),
+    )
+
+
+def ledger_close_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control figures of every month's ledger built from the feed, for sign-off of a close."""
+    return close_control(all_months_ledger(spark, data_dir))
+
+
 def us_state_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """US ledger sales by month, state and currency over every month."""
     led = all_months_ledger(spark, data_dir).where(F.col("shipping_country_code") == "US")

@@ -41,6 +41,11 @@ def refund_summary_dedupe(spark: SparkSession, data_dir: str, month: str = TARGE
     return rops.refund_summary(orders(spark, data_dir), month, dedupe=True)
 
 
+def refund_booking_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds netted in order rows, reversed or unbooked, per refund month and currency."""
+    return rops.refund_booking(orders(spark, data_dir))
+
+
 def refund_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rops.refund_totals(orders(spark, data_dir))
 
