@@ -219,7 +219,7 @@ def sales_ledger(
 ) -> DataFrame:
     """Ledger rows of ``months`` (all months when None) from typed current orders.
 
-    ``dedupe=False`` reproduces the source's multiplied refund amounts;
+    ``dedupe=False`` multiplies refund amounts as the ledgers already closed do;
     ``dedupe=True`` counts each refund transaction and refund tax once.
     Identical rows are never merged.
     """
@@ -239,7 +239,7 @@ def sales_ledger(
 
 
 def sort_ledger(ledger: DataFrame) -> DataFrame:
-    """Order as the source reads it: display date text, refund date text (NULLs first), order id."""
+    """Finance reading order: display date text, refund date text (NULLs first), order id."""
     return ledger.orderBy(
         F.col("order_date").asc(),
         F.col("same_month_refund_date").asc_nulls_first(),

@@ -5,12 +5,13 @@ is computed with higher-order array functions on the order row itself; no
 join or shuffle is needed. The unnesting functions give one row per refund,
 transaction or refund line for reports that need them.
 
-Same-month summary (the source's semantics, kept by default): for an order of
-month M, take its refunds created in M. ``T`` and ``A`` are the count and sum
-of their transactions in the order's payment currency, ``R`` the number of
-distinct (refund id, refund time) pairs and ``X`` their line tax. The source
-joins transactions and per-refund taxes on the order alone, so it deducts
-``A x R`` and ``X x max(T, 1)``; ``dedupe=True`` deducts ``A`` and ``X``.
+Same-month summary (the deduction rule of the ledgers already closed, kept by
+default): for an order of month M, take its refunds created in M. ``T`` and
+``A`` are the count and sum of their transactions in the order's payment
+currency, ``R`` the number of distinct (refund id, refund time) pairs and ``X``
+their line tax. Those ledgers joined transactions and per-refund taxes on the
+order alone, so they deduct ``A x R`` and ``X x max(T, 1)``; ``dedupe=True``
+deducts ``A`` and ``X``.
 """
 
 from __future__ import annotations

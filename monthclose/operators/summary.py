@@ -33,7 +33,7 @@ def exclude_flag(ledger: DataFrame, flag: str = "is_choose_tag") -> DataFrame:
 def sales_summary(ledger: DataFrame, merge_other: bool = False, keep: Iterable[str] = MAIN_MARKETS) -> DataFrame:
     """Shown tax, gross and net by the six summary keys, choose-tagged rows excluded.
 
-    By default the country is relabelled after grouping, as the source does, so
+    By default the country is relabelled after grouping, as the established summaries are, so
     two minor countries give two ``XX`` rows with equal keys.
     ``merge_other=True`` relabels first and merges them.
     """

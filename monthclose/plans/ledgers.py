@@ -75,7 +75,7 @@ def close_all_months(spark: SparkSession, raw: DataFrame, store: str, run_dir: s
 
 
 def sales_ledger(spark: SparkSession, data_dir: str, month: str = TARGET_MONTH) -> DataFrame:
-    """The month's ledger rows, double counting of refunds kept as in the source."""
+    """The month's ledger rows, refund deductions multiplied as in the ledgers already closed."""
     return build_ledger(orders(spark, data_dir), [month])
 
 
@@ -109,7 +109,7 @@ def summarize_months(spark: SparkSession, data_dir: str, months: tuple[str, ...]
 
 
 def ledger_export_sorted(spark: SparkSession, data_dir: str, month: str = TARGET_MONTH) -> DataFrame:
-    """Write the month's ledger as one file in the source's reading order and read it back.
+    """Write the month's ledger as one file in the finance reading order and read it back.
 
     The sort is distributed (range partitioned); only the final write goes
     through one task, which streams the sorted partitions in order.
