@@ -5,7 +5,9 @@
   older one and a late older delivery (which never wins) changes nothing.
 * Monthly ledgers: a change can touch its order's month and the months of its
   old and new refunds; only those months are rewritten, each as the stored
-  rows of other orders plus the changed orders' new rows.
+  rows of other orders plus the changed orders' new rows. Months that still
+  have rows are replaced in one dynamic-overwrite write; a month left with no
+  rows is cleared.
 
 Both write under paths named by the batch id, so a replayed batch gives the
 same result.
@@ -24,7 +26,7 @@ from monthclose.functions.money import TOTAL
 from monthclose.operators.ledger import LEDGER_SCHEMA, sales_ledger
 from monthclose.operators.orders import with_attributes, with_original_amounts
 from monthclose.sources.feed import parse_deliveries
-from monthclose.sources.ledger_store import PARTITION, read_ledger, write_ledger_month
+from monthclose.sources.ledger_store import PARTITION, read_ledger, write_ledger_month, write_ledger_months
 from monthclose.streaming.feed_stream import read_changes
 
 TOTALS_SCHEMA = StructType(
@@ -110,6 +112,9 @@ def refresh_ledger(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     content = kept.unionByName(new_rows.where(F.col(PARTITION).isin(touched)))
     staging = os.path.join(root, "ledger_staging", f"batch={batch_id}")
     content.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-    for month in touched:
-        write_ledger_month(read_ledger(spark, staging, [month]), store, month)
+    staged = read_ledger(spark, staging)
+    write_ledger_months(staged, store)
+    present = {r[PARTITION] for r in staged.select(PARTITION).distinct().collect()}
+    for month in sorted(set(touched) - present):
+        write_ledger_month(staged, store, month)
     return touched
