@@ -101,15 +101,11 @@ def refund_fields(summary: Column) -> tuple[Column, Column, Column]:
     last = summary["last_refund_at"]
     return (
         F.when(has_ops, ddmmyyyy(last)),
-        F.when(has_ops, order_month_of(last)),
+        F.when(has_ops, yyyymm(last)),
         F.when(has_ops, (-summary["refund_amount"]).cast(MONEY)),
     )
 
 
-def order_month_of(ts: Column) -> Column:
-    return yyyymm(ts)
-
-
 def _row_sql(values: dict[str, str]) -> str:
     """SQL ``named_struct`` of the 26 ledger columns, each cast to its ledger type."""
     fields = ", ".join(f"'{f.name}', CAST({values[f.name]} AS {f.dataType.simpleString()})" for f in LEDGER_SCHEMA.fields)
@@ -137,18 +133,18 @@ def _shared(month: str) -> dict[str, str]:
 ORDER_ROW_SQL = _row_sql(
     {
         **_shared("_om"),
-        "tax_rate": "CASE WHEN _shown_gross = 0 THEN 0 ELSE _rate END",
+        "tax_rate": "_rate_shown",
         "subtotal_presentment_original": "subtotal",
         "shipping_presentment_original": "_ship",
         "tax_presentment_original": "total_tax",
         "gross_presentment_original": "_gross",
         "net_presentment_original": "_net",
         "shown_gross_presentment": "_shown_gross",
-        "shown_tax_presentment": "CASE WHEN _shown_gross = 0 THEN 0 ELSE _shown_tax END",
+        "shown_tax_presentment": "_tax_shown",
         "shown_net_presentment": "_shown_net",
-        "same_month_refund_date": f"CASE WHEN _sm.refund_ops_count > 0 THEN {ddmmyyyy_sql('_sm.last_refund_at')} END",
-        "same_month_refund_yyyymm": f"CASE WHEN _sm.refund_ops_count > 0 THEN {yyyymm_sql('_sm.last_refund_at')} END",
-        "same_month_refund_amount_presentment": "CASE WHEN _sm.refund_ops_count > 0 THEN -_sm.refund_amount END",
+        "same_month_refund_date": "_refund_date",
+        "same_month_refund_yyyymm": "_refund_month",
+        "same_month_refund_amount_presentment": "_refund_amount",
     }
 )
 
@@ -206,9 +202,18 @@ def with_ledger_inputs(
     shown_gross, shown_tax, shown_net = shown_amounts(
         F.col("_gross"), F.col("total_tax"), F.col("_sm.refund_amount"), F.col("_sm.refund_tax")
     )
-    return base.select(
+    base = base.select(
         "*", shown_gross.alias("_shown_gross"), shown_tax.alias("_shown_tax"), shown_net.alias("_shown_net")
     )
+    refund_date, refund_month, refund_amount = refund_fields(F.col("_sm"))
+    return base.select(
+        "*",
+        suppress_zero_gross(F.col("_shown_gross"), F.col("_rate"), F.lit(0).cast(RATE)).alias("_rate_shown"),
+        suppress_zero_gross(F.col("_shown_gross"), F.col("_shown_tax"), zero()).alias("_tax_shown"),
+        refund_date.alias("_refund_date"),
+        refund_month.alias("_refund_month"),
+        refund_amount.alias("_refund_amount"),
+    )
 
 
 def sales_ledger(
@@ -259,30 +264,26 @@ def month_order_values(orders: DataFrame, month: str, dedupe: bool = False) -> D
     from monthclose.operators.orders import in_month
 
     src = with_ledger_inputs(in_month(orders, month), dedupe)
-    s = F.col("_sm")
-    gross, tax = F.col("_gross"), F.col("total_tax")
-    shown_gross, shown_tax, shown_net = shown_amounts(gross, tax, s["refund_amount"], s["refund_tax"])
-    refund_date, refund_month, refund_amount = refund_fields(s)
     return src.select(
         "order_id",
         F.col("subtotal").alias("subtotal_presentment_original"),
         F.col("_ship").alias("shipping_presentment_original"),
-        tax.alias("tax_presentment_original"),
-        gross.alias("gross_presentment_original"),
+        F.col("total_tax").alias("tax_presentment_original"),
+        F.col("_gross").alias("gross_presentment_original"),
         F.col("_net").alias("net_presentment_original"),
-        s["refund_amount"].alias("refund_amount"),
-        s["refund_tax"].alias("refund_tax"),
-        s["first_refund_at"].alias("first_refund_at"),
-        s["last_refund_at"].alias("last_refund_at"),
-        s["refund_ops_count"].alias("refund_ops_count"),
-        shown_gross.alias("shown_gross_presentment"),
-        shown_tax.alias("shown_tax_presentment"),
-        shown_net.alias("shown_net_presentment"),
-        suppress_zero_gross(shown_gross, F.col("_rate"), F.lit(0).cast(RATE)).alias("tax_rate"),
-        suppress_zero_gross(shown_gross, shown_tax, zero()).alias("shown_tax_suppressed"),
-        refund_date.alias("same_month_refund_date"),
-        refund_month.alias("same_month_refund_yyyymm"),
-        refund_amount.alias("same_month_refund_amount_presentment"),
+        F.col("_sm.refund_amount").alias("refund_amount"),
+        F.col("_sm.refund_tax").alias("refund_tax"),
+        F.col("_sm.first_refund_at").alias("first_refund_at"),
+        F.col("_sm.last_refund_at").alias("last_refund_at"),
+        F.col("_sm.refund_ops_count").alias("refund_ops_count"),
+        F.col("_shown_gross").alias("shown_gross_presentment"),
+        F.col("_shown_tax").alias("shown_tax_presentment"),
+        F.col("_shown_net").alias("shown_net_presentment"),
+        F.col("_rate_shown").alias("tax_rate"),
+        F.col("_tax_shown").alias("shown_tax_suppressed"),
+        F.col("_refund_date").alias("same_month_refund_date"),
+        F.col("_refund_month").alias("same_month_refund_yyyymm"),
+        F.col("_refund_amount").alias("same_month_refund_amount_presentment"),
     )
 
 
