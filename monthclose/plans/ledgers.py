@@ -111,8 +111,9 @@ def summarize_months(spark: SparkSession, data_dir: str, months: tuple[str, ...]
 def ledger_export_sorted(spark: SparkSession, data_dir: str, month: str = TARGET_MONTH) -> DataFrame:
     """Write the month's ledger as one file in the finance reading order and read it back.
 
-    The sort is distributed (range partitioned); only the final write goes
-    through one task, which streams the sorted partitions in order.
+    Range partitioning on the sort keys runs distributed; the one task that
+    writes the file then sorts each range in turn and streams it out, so no
+    task ever sorts the whole month at once.
     """
     path = os.path.join(new_run_dir(spark, "export"), f"ledger_{month}")
     sort_ledger(build_ledger(orders(spark, data_dir), [month])).coalesce(1).write.mode("overwrite").parquet(path)
