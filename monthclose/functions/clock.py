@@ -11,16 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
+OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+
+# The written date-time without its offset, as one capture group of the whole text.
+ISO_LOCAL_PART = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)"
     r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 )
-OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
 def wall_clock_sql(x: str) -> str:
-    """SQL form of ``wall_clock``."""
-    return f"CASE WHEN {x} RLIKE '{ISO_TEXT}' THEN try_cast(regexp_replace({x}, '{OFFSET}', '') AS TIMESTAMP_NTZ) END"
+    """SQL form of ``wall_clock``: one regular-expression match, then a cast."""
+    return f"try_cast(nullif(regexp_extract({x}, '{ISO_LOCAL_PART}', 1), '') AS TIMESTAMP_NTZ)"
 
 
 def yyyymm_sql(x: str) -> str:
@@ -36,10 +38,7 @@ def ddmmyyyy_sql(x: str) -> str:
 
 def wall_clock(text: Column) -> Column:
     """ISO date-time text to ``timestamp_ntz`` as written; NULL if not valid."""
-    return F.when(
-        text.rlike(ISO_TEXT),
-        F.regexp_replace(text, OFFSET, "").try_cast("timestamp_ntz"),
-    )
+    return F.nullif(F.regexp_extract(text, ISO_LOCAL_PART, 1), F.lit("")).try_cast("timestamp_ntz")
 
 
 
