@@ -42,7 +42,7 @@ def refund_details_sql(refunds: str = "refunds", pay_currency: str = PAY_CURRENC
   'created_at', r.created_at,
   'month', {yyyymm_sql("r.created_at")},
   'pay_amount', {money_sum_sql(paid, "t", "t.amount")},
-  'pay_count', coalesce(size({paid}), 0),
+  'pay_count', coalesce(array_size({paid}), 0),
   'pay_ids', coalesce(filter(transform({paid}, t -> t.id), i -> i IS NOT NULL), CAST(array() AS ARRAY<STRING>)),
   'line_tax', {money_sum_or_null_sql("r.line_taxes")}))"""
 
@@ -68,13 +68,13 @@ def same_month_summary(month: str, details: str, dedupe: bool = False) -> Column
     same = f"filter({details}, r -> r.month = {month})"
     t = f"coalesce(aggregate({same}, 0, (acc, r) -> acc + r.pay_count), 0)"
     a = money_sum_sql(same, "r", "r.pay_amount")
-    groups = f"coalesce(size(array_distinct(transform({same}, r -> named_struct('id', r.id, 'at', r.created_at)))), 0)"
+    groups = f"coalesce(array_size(array_distinct(transform({same}, r -> named_struct('id', r.id, 'at', r.created_at)))), 0)"
     x = money_sum_sql(same, "r", "r.line_tax")
     times = (
         f"CASE WHEN {t} > 0 THEN transform(filter({same}, r -> r.pay_count > 0), r -> r.created_at) "
         f"ELSE transform({same}, r -> r.created_at) END"
     )
-    ops = f"coalesce(size(array_distinct(flatten(transform({same}, r -> r.pay_ids)))), 0)"
+    ops = f"coalesce(array_size(array_distinct(flatten(transform({same}, r -> r.pay_ids)))), 0)"
     if dedupe:
         amount, tax = a, x
     else:
@@ -111,10 +111,10 @@ def explode_refunds(orders: DataFrame) -> DataFrame:
         F.col("r.month").alias("refund_month_yyyymm"),
         F.col("r.pay_amount").alias("refund_amount"),
         F.coalesce(F.col("r.line_tax"), F.lit(0).cast(MONEY)).alias("refund_tax"),
-        F.coalesce(F.size(F.get(F.col("refunds"), F.col("r.pos"))["transactions"]), F.lit(0)).alias(
+        F.coalesce(F.array_size(F.get(F.col("refunds"), F.col("r.pos"))["transactions"]), F.lit(0)).alias(
             "transaction_count"
         ),
-        F.coalesce(F.size(F.get(F.col("refunds"), F.col("r.pos"))["line_taxes"]), F.lit(0)).alias("line_count"),
+        F.coalesce(F.array_size(F.get(F.col("refunds"), F.col("r.pos"))["line_taxes"]), F.lit(0)).alias("line_count"),
     )
 
 

@@ -137,7 +137,7 @@ def validate_vat_rates(rates: DataFrame) -> DataFrame:
 def valid_vat_rates(rates: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Distinct rows breaking no rule, codes without trailing spaces, missing dates set to ``as_of``."""
     day = F.lit(as_of or dt.date.today())
-    good = flag_vat_rates(rates).where(F.size("rules") == 0)
+    good = flag_vat_rates(rates).where(F.array_size("rules") == 0)
     return good.select(
         _code().alias("shipping_country_code"),
         "zip_ini",

@@ -244,7 +244,7 @@ def gateway_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shown gross by month, payment gateway and currency; a row counts under each gateway it names."""
     led = all_months_ledger(spark, data_dir)
     names = F.col("payment_gateway_names")
-    gateways = F.when(F.coalesce(F.size(names), F.lit(0)) > 0, F.array_distinct(names)).otherwise(
+    gateways = F.when(F.coalesce(F.array_size(names), F.lit(0)) > 0, F.array_distinct(names)).otherwise(
         F.array(F.lit(None).cast("string"))
     )
     rows = led.select("order_month_yyyymm", "payment_currency", "shown_gross_presentment", F.explode(gateways).alias("gateway"))

@@ -51,11 +51,11 @@ def parse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_note",
         "subtotal",
         "total_tax",
-        F.coalesce(F.size("tax_rates"), F.lit(0)).alias("tax_line_count"),
-        F.coalesce(F.size("shipping_lines"), F.lit(0)).alias("shipping_line_count"),
-        F.coalesce(F.size("refunds"), F.lit(0)).alias("refund_count"),
+        F.coalesce(F.array_size("tax_rates"), F.lit(0)).alias("tax_line_count"),
+        F.coalesce(F.array_size("shipping_lines"), F.lit(0)).alias("shipping_line_count"),
+        F.coalesce(F.array_size("refunds"), F.lit(0)).alias("refund_count"),
         F.coalesce(
-            F.aggregate("refunds", F.lit(0), lambda acc, r: acc + F.coalesce(F.size(r["transactions"]), F.lit(0))),
+            F.aggregate("refunds", F.lit(0), lambda acc, r: acc + F.coalesce(F.array_size(r["transactions"]), F.lit(0))),
             F.lit(0),
         ).alias("transaction_count"),
     )

@@ -200,7 +200,7 @@ def top_refunded_customers(spark: SparkSession, data_dir: str, n: int = 20) -> D
     o = orders(spark, data_dir).where((payment_currency() == "EUR") & F.col("customer_id").isNotNull())
     per_order = o.select(
         "customer_id",
-        F.coalesce(F.size("refunds"), F.lit(0)).alias("refunds"),
+        F.coalesce(F.array_size("refunds"), F.lit(0)).alias("refunds"),
         F.expr(money_sum_sql(rops.refund_details_sql(), "r", "r.pay_amount")).alias("refund_amount"),
     )
     per_customer = per_order.groupBy("customer_id").agg(

@@ -184,7 +184,7 @@ def read_current_orders(spark: SparkSession, root: str) -> DataFrame:
         "synced_at",
         "raw_json",
         "customer_id",
-        F.size("seen").alias("versions"),
+        F.array_size("seen").alias("versions"),
         F.col("deliveries").cast("int").alias("deliveries"),
     )
 

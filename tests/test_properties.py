@@ -76,3 +76,19 @@ def test_join_form_of_refund_attachment_agrees(orders):
     assert not multiset_diff(
         spark_rows(joined.select("order_id", "refund_amount", "refund_tax")), spark_rows(per_row)
     )
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, sf01):
+    from monthclose.plans.orders import parse_orders
+    from monthclose.plans.ledgers import sales_ledger as month_ledger
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    results = []
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            results.append((spark_rows(parse_orders(spark, sf01)), spark_rows(month_ledger(spark, sf01))))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert not multiset_diff(results[0][0], results[1][0])
+    assert not multiset_diff(results[0][1], results[1][1])
