@@ -176,22 +176,29 @@ def spread_for_parsing(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def parse_deliveries(raw: DataFrame) -> DataFrame:
-    """Parse every delivery of ``json_orders`` once into typed columns plus ``reason``.
+def read_documents(raw: DataFrame) -> DataFrame:
+    """Each delivery with its document parsed as ``d`` (text leaves), not yet checked or typed.
 
-    ``reason`` is NULL for a readable delivery, else the first failing check of
-    ``REASONS``. The parse is wrapped in a one-element ``explode`` so the
-    optimizer cannot copy ``from_json`` into later filters.
+    The parse is wrapped in a one-element ``explode`` so the optimizer cannot
+    copy ``from_json`` into later filters.
     """
-    parsed = raw.select(
+    return raw.select(
         "order_id",
         "synced_at",
         "customer_id",
         F.col("raw_json").isNull().alias("_missing"),
         F.explode(F.array(F.from_json("raw_json", DOCUMENT_SCHEMA, JSON_OPTIONS))).alias("d"),
     )
+
+
+def type_documents(documents: DataFrame) -> DataFrame:
+    """Checks and types parsed documents: ``reason`` plus the typed order columns.
+
+    ``reason`` is NULL for a readable delivery, else the first failing check of
+    ``REASONS``.
+    """
     d = F.col("d")
-    return parsed.select(
+    return documents.select(
         "order_id",
         "synced_at",
         "customer_id",
@@ -216,6 +223,11 @@ def parse_deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
+def parse_deliveries(raw: DataFrame) -> DataFrame:
+    """Parse, check and type every delivery of ``json_orders`` (typed columns plus ``reason``)."""
+    return type_documents(read_documents(raw))
+
+
 def latest_deliveries(typed: DataFrame) -> DataFrame:
     """One row per ``order_id``: its delivery with the greatest ``synced_at``.
 
@@ -231,6 +243,11 @@ def latest_deliveries(typed: DataFrame) -> DataFrame:
 
 
 def current_orders(raw: DataFrame) -> DataFrame:
-    """Typed current orders whose latest delivery is readable (no ``reason`` column)."""
-    latest = latest_deliveries(parse_deliveries(raw))
-    return latest.where(F.col("reason").isNull()).drop("reason")
+    """Typed current orders whose latest delivery is readable (no ``reason`` column).
+
+    The latest delivery of each order is chosen on the parsed but untyped
+    document, so only current documents are checked and typed, and a query
+    that reads a few columns only computes those.
+    """
+    latest = latest_deliveries(read_documents(raw))
+    return type_documents(latest).where(F.col("reason").isNull()).drop("reason")
