@@ -157,9 +157,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     merged.write.mode("overwrite").parquet(merged_path)
     merged = spark.read.parquet(merged_path)
 
-    merged.select(*[f.name for f in TABLE_SCHEMA.fields]).write.mode("overwrite").partitionBy("bucket").parquet(
-        os.path.join(root, "data", f"batch={batch_id}")
-    )
+    # One writer per bucket (split further by adaptive execution if a bucket is large).
+    merged.select(*[f.name for f in TABLE_SCHEMA.fields]).hint("rebalance", "bucket").write.mode(
+        "overwrite"
+    ).partitionBy("bucket").parquet(os.path.join(root, "data", f"batch={batch_id}"))
     merged.where("_changed").select(
         "order_id",
         F.col("_old_synced_at").alias("old_synced_at"),
