@@ -1,8 +1,9 @@
 """Incremental ingestion of the order feed with Structured Streaming.
 
 The feed is read as a file stream. Each micro-batch is merged into a
-*current-orders table*: one row per order holding its latest delivery, the set
-of distinct ``synced_at`` values seen and the number of deliveries. Without a
+*current-orders table*: one row per order holding its latest delivery, its
+number of distinct versions and its number of deliveries; the distinct
+``(order_id, synced_at)`` pairs live in a versions table bucketed alike. Without a
 transactional table format the merge is copy-on-write by hash bucket of
 ``order_id``:
 
@@ -27,7 +28,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     IntegerType,
     LongType,
     StringType,
@@ -51,11 +51,14 @@ TABLE_SCHEMA = StructType(
         StructField("synced_at", TimestampType()),
         StructField("raw_json", StringType()),
         StructField("customer_id", LongType()),
-        StructField("seen", ArrayType(TimestampType())),
+        StructField("versions", LongType()),
         StructField("deliveries", LongType()),
         StructField("bucket", IntegerType()),
     ]
 )
+VERSION_SCHEMA = StructType(
+    [StructField("order_id", LongType()), StructField("synced_at", TimestampType()), StructField("bucket", IntegerType())]
+)
 MANIFEST_SCHEMA = StructType([StructField("bucket", IntegerType()), StructField("version", LongType())])
 CHANGE_SCHEMA = StructType(
     [
@@ -91,26 +94,30 @@ def current_versions(spark: SparkSession, root: str, before_batch: int | None =
     return {r["bucket"]: r["v"] for r in newest}
 
 
-def _version_paths(root: str, versions: dict[int, int], buckets=None) -> list[str]:
+def _version_paths(root: str, versions: dict[int, int], buckets=None, table: str = "data") -> list[str]:
     wanted = versions if buckets is None else {b: v for b, v in versions.items() if b in buckets}
-    return [os.path.join(root, "data", f"batch={v}", f"bucket={b}") for b, v in sorted(wanted.items())]
+    return [os.path.join(root, table, f"batch={v}", f"bucket={b}") for b, v in sorted(wanted.items())]
 
 
 _STORED = StructType([f for f in TABLE_SCHEMA.fields if f.name != "bucket"])
 
 
-def _read_versions(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _read_versions(spark: SparkSession, paths: list[str], schema: StructType = _STORED) -> DataFrame:
     if not paths:
-        return spark.createDataFrame([], _STORED)
-    return spark.read.schema(_STORED).parquet(*paths)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buckets: int) -> int:
-    """Merge one micro-batch of deliveries into the current-orders table; returns buckets touched."""
+    """Merge one micro-batch of deliveries into the current-orders table; returns buckets touched.
+
+    Distinct ``(order_id, synced_at)`` pairs are kept in a versions table
+    bucketed like the orders, so an order's version count is an ordinary
+    aggregate and no order's versions are ever collected into one value.
+    """
     staged_path = os.path.join(root, "staging", f"batch={batch_id}")
     incoming = batch.groupBy("order_id").agg(
         F.max_by(F.struct("synced_at", "raw_json", "customer_id"), "synced_at").alias("w"),
-        F.array_sort(F.collect_set("synced_at")).alias("seen"),
         F.count(F.lit(1)).alias("deliveries"),
     )
     incoming.select(
@@ -118,7 +125,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
         F.col("w.synced_at").alias("synced_at"),
         F.col("w.raw_json").alias("raw_json"),
         F.col("w.customer_id").alias("customer_id"),
-        "seen",
+        F.lit(None).cast("long").alias("versions"),
         "deliveries",
         bucket_of(F.col("order_id"), buckets).alias("bucket"),
     ).write.mode("overwrite").parquet(staged_path)
@@ -128,6 +135,24 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
         return 0
 
     versions = current_versions(spark, root, before_batch=batch_id)
+    version_pairs = _read_versions(
+        spark, _version_paths(root, versions, set(touched), table="versions"), StructType(VERSION_SCHEMA.fields[:2])
+    )
+    all_pairs = (
+        version_pairs.unionByName(batch.select("order_id", "synced_at"))
+        .distinct()
+        .withColumn("bucket", bucket_of(F.col("order_id"), buckets))
+    )
+    all_pairs.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        os.path.join(root, "versions", f"batch={batch_id}")
+    )
+    counts = (
+        spark.read.schema(StructType(VERSION_SCHEMA.fields[:2]))
+        .parquet(os.path.join(root, "versions", f"batch={batch_id}"))
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("_versions"))
+    )
+
     old = _read_versions(spark, _version_paths(root, versions, set(touched)))
     o, n = old.alias("o"), staged.alias("n")
     joined = o.join(n, F.col("o.order_id") == F.col("n.order_id"), "full")
@@ -143,16 +168,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
         pick("synced_at").alias("synced_at"),
         pick("raw_json").alias("raw_json"),
         pick("customer_id").alias("customer_id"),
-        F.array_sort(
-            F.coalesce(F.array_union(F.col("o.seen"), F.col("n.seen")), F.col("o.seen"), F.col("n.seen"))
-        ).alias("seen"),
         (F.coalesce(F.col("o.deliveries"), F.lit(0)) + F.coalesce(F.col("n.deliveries"), F.lit(0))).alias("deliveries"),
         F.coalesce(F.col("n.bucket"), bucket_of(F.col("o.order_id"), buckets)).alias("bucket"),
         take_new.alias("_changed"),
         F.col("o.synced_at").alias("_old_synced_at"),
         F.col("o.raw_json").alias("_old_raw_json"),
         F.col("o.customer_id").alias("_old_customer_id"),
-    )
+    ).join(counts, "order_id", "left").withColumn("versions", F.col("_versions")).drop("_versions")
     merged_path = os.path.join(root, "merged", f"batch={batch_id}")
     merged.write.mode("overwrite").parquet(merged_path)
     merged = spark.read.parquet(merged_path)
@@ -185,7 +207,7 @@ def read_current_orders(spark: SparkSession, root: str) -> DataFrame:
         "synced_at",
         "raw_json",
         "customer_id",
-        F.array_size("seen").alias("versions"),
+        F.col("versions").cast("int").alias("versions"),
         F.col("deliveries").cast("int").alias("deliveries"),
     )
 
