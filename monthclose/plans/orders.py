@@ -181,27 +181,41 @@ def utc_date(ts) -> F.Column:
 
 
 def feed_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC delivery day: deliveries, repeated copies, new orders, updates and unreadable versions."""
-    # Partition the parsed (narrow) rows once by order; the per-version grouping
-    # and the per-order first delivery then need no further exchange.
-    parsed = parse_deliveries(feed(spark, data_dir)).select("order_id", "synced_at", "reason").repartition("order_id")
+    """Per UTC delivery day: deliveries, repeated copies, new orders, updates and unreadable versions.
+
+    Every step is an aggregate that combines map-side: copies per version,
+    totals per day, and each order's first delivery (read from the raw
+    columns, without parsing) counted per day. Updates
+    are the day's distinct versions less its new orders, so no order's
+    versions are gathered in one task even when one order is delivered
+    extremely often.
+    """
+    raw = feed(spark, data_dir)
+    parsed = parse_deliveries(raw).select("order_id", "synced_at", "reason")
     versions = parsed.groupBy("order_id", "synced_at").agg(
         F.count(F.lit(1)).alias("copies"), F.max(F.col("reason").isNotNull().cast("int")).alias("bad")
     )
-    first = F.min("synced_at").over(Window.partitionBy("order_id"))
-    v = versions.select(
-        utc_date(F.col("synced_at")).alias("sync_date"),
-        "copies",
-        "bad",
-        (F.col("synced_at") == first).cast("int").alias("is_first"),
-    )
-    return v.groupBy("sync_date").agg(
+    per_day = versions.groupBy(utc_date(F.col("synced_at")).alias("sync_date")).agg(
         F.sum("copies").cast("bigint").alias("deliveries"),
         F.sum(F.col("copies") - 1).cast("bigint").alias("repeats"),
-        F.sum("is_first").cast("bigint").alias("new_orders"),
-        F.sum(1 - F.col("is_first")).cast("bigint").alias("updates"),
+        F.count(F.lit(1)).alias("_versions"),
         F.sum("bad").cast("bigint").alias("unreadable"),
     )
+    firsts = (
+        raw.groupBy("order_id")
+        .agg(F.min("synced_at").alias("first_at"))
+        .groupBy(utc_date(F.col("first_at")).alias("sync_date"))
+        .agg(F.count(F.lit(1)).alias("new_orders"))
+    )
+    days = per_day.join(firsts, "sync_date", "left").withColumn("new_orders", F.coalesce("new_orders", F.lit(0)))
+    return days.select(
+        "sync_date",
+        "deliveries",
+        "repeats",
+        F.col("new_orders").cast("bigint").alias("new_orders"),
+        (F.col("_versions") - F.col("new_orders")).cast("bigint").alias("updates"),
+        "unreadable",
+    )
 
 
 def flat_vs_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
