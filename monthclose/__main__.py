@@ -41,7 +41,7 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m monthclose", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=sorted(available))
+    parser.add_argument("job", metavar="JOB", choices=sorted(available), help="one of: " + ", ".join(sorted(available)))
     parser.add_argument("data_dir", help="folder holding json_orders.parquet, shop_orders.parquet, ...")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
