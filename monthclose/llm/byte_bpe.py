@@ -30,7 +30,7 @@ WHITE_SPACE = (
 )
 SAFE_CUT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 #: Encoded cuts a worker remembers before it starts afresh; it bounds memory only.
-REMEMBERED_CUTS = 400_000
+REMEMBERED_CUTS = 100_000
 
 
 class Codec(dict):

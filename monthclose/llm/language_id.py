@@ -31,8 +31,9 @@ LETTER_RUN = re.compile(r"[^\W\d_]{1,20}")
 BYTE_SCALE = 1000.0
 #: Share of each language's probability that is spread evenly over all pieces.
 UNIFORM_SHARE = 0.01
-#: Distinct words that are worked on at a time, and that a worker keeps scores of.
-WORD_BLOCK, REMEMBERED_WORDS = 50_000, 1_000_000
+#: Distinct words that are worked on at a time, and that a worker keeps; texts that are scored at a time.
+#: These bound memory only.
+WORD_BLOCK, REMEMBERED_WORDS, TEXT_BLOCK = 20_000, 300_000, 1_000
 
 
 class Pieces:
@@ -156,7 +157,7 @@ def train(documents: DataFrame, rank_path: str) -> LanguageModel:
             for text, lang in zip(batch.column(0), batch.column(1)):
                 held = words[lang.as_py()]
                 held.update(LETTER_RUN.findall(text.as_py().lower()))
-                if len(held) > REMEMBERED_WORDS // 4:
+                if len(held) > REMEMBERED_WORDS // 2:
                     totals[lang.as_py()] += pieces.expected_counts(held)
                     held.clear()
         for lang, held in words.items():
@@ -232,7 +233,11 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column],
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(shared.value)
         for texts in batches:
-            names, scores = scorer(text.as_py() for text in texts)
+            names, scores = [], []
+            for start in range(0, len(texts), TEXT_BLOCK):
+                found = scorer(text.as_py() for text in texts.slice(start, TEXT_BLOCK))
+                names += found[0]
+                scores += found[1]
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return predict

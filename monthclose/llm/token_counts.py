@@ -24,7 +24,7 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 #: How much worse an unknown character is than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Word counts that a worker remembers before it starts afresh; it bounds memory only.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 @dataclass(frozen=True)
