@@ -16,13 +16,13 @@ OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 # The written date-time without its offset, as one capture group of the whole text.
 ISO_LOCAL_PART = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 )
 
 
 def wall_clock_sql(x: str) -> str:
     """SQL form of ``wall_clock``: one regular-expression match, then a cast."""
-    return f"try_cast(nullif(regexp_extract({x}, '{ISO_LOCAL_PART}', 1), '') AS TIMESTAMP_NTZ)"
+    return f"try_cast(nullif(regexp_extract({x}, r'{ISO_LOCAL_PART}', 1), '') AS TIMESTAMP_NTZ)"
 
 
 def yyyymm_sql(x: str) -> str:

@@ -1,8 +1,8 @@
 """Exact decimal money handling.
 
 Money is ``decimal(18,4)`` and tax rates ``decimal(9,6)``; doubles are never
-used. Amounts arrive as JSON text or JSON numbers and are checked against
-``NUMBER_TEXT`` before they are cast.
+used. Amounts arrive as JSON text or JSON numbers and are read as variants, which
+keep both exactly; they are checked before they are cast.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ RATE = DecimalType(9, 6)
 TOTAL = DecimalType(28, 4)
 VAT_RATE = DecimalType(5, 4)
 
-# An optional minus, digits, and an optional point with digits. The exponent
-# part only appears when Spark renders a JSON number that was written with one.
-NUMBER_TEXT = r"^-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+# An optional minus, digits, and an optional point with digits, up to the very end of the text.
+NUMBER_TEXT = r"^-?[0-9]+([.][0-9]+)?\z"
 
 # SQL text forms, for expressions built inside higher-order functions.
 MONEY_SQL = "DECIMAL(18,4)"
@@ -29,8 +28,15 @@ ZERO_SQL = f"CAST(0 AS {MONEY_SQL})"
 
 
 def number_ok_sql(x: str) -> str:
-    """SQL: the text ``x`` is NULL or a plain decimal number."""
-    return f"({x} IS NULL OR {x} RLIKE '{NUMBER_TEXT}')"
+    """SQL: the JSON value ``x`` (a variant) is NULL, plain decimal text or a JSON number."""
+    text = f"CAST({x} AS STRING)"
+    # A JSON number with an exponent is the one number that is not written out as text.
+    return f"({text} IS NULL OR {text} RLIKE r'{NUMBER_TEXT}' OR schema_of_variant({x}) = 'DOUBLE')"
+
+
+def fits_sql(x: str, kind: str) -> str:
+    """SQL: the JSON value ``x`` is NULL or within the range of the decimal type ``kind``."""
+    return f"(CAST({x} AS STRING) IS NULL OR try_cast({x} AS {kind}) IS NOT NULL)"
 
 
 def money_sql(x: str) -> str:
@@ -55,14 +61,12 @@ def zero() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-
-def to_money(text: Column) -> Column:
-    return text.try_cast(MONEY)
-
+def to_money(value: Column) -> Column:
+    return value.try_cast(MONEY)
 
 
 def presentment(money_set: Column) -> Column:
-    """The ``presentment_money.amount`` text of a Shopify-style money set."""
+    """The ``presentment_money.amount`` value of a money set."""
     return money_set.getField("presentment_money").getField("amount")
 
 

@@ -243,13 +243,13 @@ def sales_ledger(
     return src.select(F.expr(f"inline(concat({order_rows}, coalesce({reversals}, {no_rows})))"))
 
 
+#: Display date text, refund date text with NULLs first, order id. Column names, so that importing needs no session.
+READING_ORDER = ("order_date", "same_month_refund_date", "order_id")
+
+
 def sort_ledger(ledger: DataFrame) -> DataFrame:
-    """Finance reading order: display date text, refund date text (NULLs first), order id."""
-    return ledger.orderBy(
-        F.col("order_date").asc(),
-        F.col("same_month_refund_date").asc_nulls_first(),
-        F.col("order_id").asc(),
-    )
+    """The ledger in ``READING_ORDER``; Spark sorts NULLs first."""
+    return ledger.orderBy(*READING_ORDER)
 
 
 def month_order_values(orders: DataFrame, month: str, dedupe: bool = False) -> DataFrame:

@@ -34,7 +34,7 @@ def month_literal(month: str) -> str:
     return f"'{month}'"
 
 
-def refund_details_sql(refunds: str = "refunds", pay_currency: str = PAY_CURRENCY_SQL) -> str:
+def refund_details_sql(refunds: str = "refunds", pay_currency: str = PAY_CURRENCY_SQL, more: str = "") -> str:
     paid = f"filter(r.transactions, t -> t.currency = {pay_currency})"
     return f"""transform({refunds}, r -> named_struct(
   'pos', r.pos,
@@ -44,7 +44,7 @@ def refund_details_sql(refunds: str = "refunds", pay_currency: str = PAY_CURRENC
   'pay_amount', {money_sum_sql(paid, "t", "t.amount")},
   'pay_count', coalesce(array_size({paid}), 0),
   'pay_ids', coalesce(filter(transform({paid}, t -> t.id), i -> i IS NOT NULL), CAST(array() AS ARRAY<STRING>)),
-  'line_tax', {money_sum_or_null_sql("r.line_taxes")}))"""
+  'line_tax', {money_sum_or_null_sql("r.line_taxes")}{more}))"""
 
 
 def refund_details(refunds: str = "refunds", pay_currency: str = PAY_CURRENCY_SQL) -> Column:
@@ -92,14 +92,21 @@ def same_month_summary(month: str, details: str, dedupe: bool = False) -> Column
     )
 
 
+# Further fields of a refund's details.
+COUNTS_SQL = """,
+  'transaction_count', coalesce(array_size(r.transactions), 0),
+  'line_count', coalesce(array_size(r.line_taxes), 0)"""
+_FOREIGN = f"filter(r.transactions, t -> NOT coalesce(t.currency = {PAY_CURRENCY_SQL}, false))"
+FOREIGN_SQL = f", 'foreign', {money_sum_sql(_FOREIGN, 't', 't.amount')}"
+
+
 def explode_refunds(orders: DataFrame) -> DataFrame:
     """One row per refund of every order; orders without refunds give none."""
     exploded = orders.select(
         "order_id",
         F.col("created_at").alias("order_created_at"),
         payment_currency().alias("payment_currency"),
-        F.explode(refund_details()).alias("r"),
-        F.col("refunds"),
+        F.explode(F.expr(refund_details_sql(more=COUNTS_SQL))).alias("r"),
     )
     return exploded.select(
         "order_id",
@@ -111,10 +118,8 @@ def explode_refunds(orders: DataFrame) -> DataFrame:
         F.col("r.month").alias("refund_month_yyyymm"),
         F.col("r.pay_amount").alias("refund_amount"),
         F.coalesce(F.col("r.line_tax"), F.lit(0).cast(MONEY)).alias("refund_tax"),
-        F.coalesce(F.array_size(F.get(F.col("refunds"), F.col("r.pos"))["transactions"]), F.lit(0)).alias(
-            "transaction_count"
-        ),
-        F.coalesce(F.array_size(F.get(F.col("refunds"), F.col("r.pos"))["line_taxes"]), F.lit(0)).alias("line_count"),
+        F.col("r.transaction_count"),
+        F.col("r.line_count"),
     )
 
 
@@ -130,15 +135,7 @@ def refund_booking(orders: DataFrame) -> DataFrame:
     o = orders.select(
         F.col("created_at").alias("order_created_at"),
         payment_currency().alias("payment_currency"),
-        F.explode(refund_details()).alias("r"),
-        F.col("refunds"),
-    )
-    foreign = F.expr(
-        money_sum_sql(
-            "filter(get(refunds, r.pos).transactions, t -> NOT coalesce(t.currency = payment_currency, false))",
-            "t",
-            "t.amount",
-        )
+        F.explode(F.expr(refund_details_sql(more=FOREIGN_SQL))).alias("r"),
     )
     order_month = yyyymm(F.col("order_created_at"))
     booking = (
@@ -152,7 +149,7 @@ def refund_booking(orders: DataFrame) -> DataFrame:
         "payment_currency",
         F.col("r.pay_amount").alias("amount"),
         F.coalesce(F.col("r.line_tax"), F.lit(0).cast(MONEY)).alias("tax"),
-        foreign.alias("foreign"),
+        F.col("r.foreign"),
     )
     return rows.groupBy("refund_month_yyyymm", "booking", "payment_currency").agg(
         F.count(F.lit(1)).alias("refunds"),

@@ -123,7 +123,7 @@ def flag_vat_rates(rates: DataFrame) -> DataFrame:
         (F.length("_code") > 2, "code_too_long"),
         (inverted, "inverted_range"),
         (F.col("_dup"), "duplicate_key"),
-        (F.col("_overlap"), "overlap"),
+        (F.col("_overlap") & ~null_field, "overlap"),
     ]
     broken = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(rule)) for c, rule in checks]))
     return rows.select(*RATE_COLUMNS, broken.alias("rules"))
@@ -152,14 +152,12 @@ def with_vat_rate(
     rates: DataFrame,
     country: str = "shipping_country_code",
     zip_number: str = "zip_number",
-    broadcast_limit: int = 100_000,
 ) -> DataFrame:
     """Left-join the rate whose code equals ``country`` and whose range holds ``zip_number``.
 
-    The rate table is broadcast when it has at most ``broadcast_limit`` rows
-    (checked first); a larger table falls back to a shuffled equi-join on the
-    country with the range as a residual condition, where adaptive execution
-    splits skewed countries.
+    Spark broadcasts a rate table under its size threshold. A larger one is
+    joined by country after a shuffle, where adaptive execution splits a country
+    that most orders go to.
     """
     r = rates.select(
         F.col("shipping_country_code").alias("_rate_code"),
@@ -167,8 +165,6 @@ def with_vat_rate(
         F.col("zip_fin").alias("_zip_fin"),
         F.col("standard_rate"),
     )
-    if r.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        r = F.broadcast(r)
     cond = (
         (F.col(country) == F.col("_rate_code"))
         & (F.col(zip_number) >= F.col("_zip_ini"))

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from monthclose.functions.money import TOTAL
 from monthclose.functions.text import country_label
-from monthclose.operators.ledger import LEDGER_COLUMNS, sales_ledger as build_ledger, sort_ledger
+from monthclose.operators.ledger import LEDGER_COLUMNS, READING_ORDER, sales_ledger as build_ledger, sort_ledger
 from monthclose.operators.summary import bucket_countries, exclude_flag, sales_summary
 from monthclose.plans.orders import TARGET_MONTH, feed, orders
 from monthclose.session import new_run_dir
 from monthclose.sources.feed import latest_deliveries, parse_deliveries
 from monthclose.sources.ledger_store import (
     read_ledger,
+    read_ledger_history,
     replace_ledger,
     write_ledger_month,
     write_ledger_months,
@@ -111,12 +112,12 @@ def summarize_months(spark: SparkSession, data_dir: str, months: tuple[str, ...]
 def ledger_export_sorted(spark: SparkSession, data_dir: str, month: str = TARGET_MONTH) -> DataFrame:
     """Write the month's ledger as one file in the finance reading order and read it back.
 
-    Range partitioning on the sort keys runs distributed; the one task that
-    writes the file then sorts each range in turn and streams it out, so no
-    task ever sorts the whole month at once.
+    One file needs one writer, whose sort spills to disk if the month does not
+    fit its memory; sorting within that one partition makes the order certain.
     """
     path = os.path.join(new_run_dir(spark, "export"), f"ledger_{month}")
-    sort_ledger(build_ledger(orders(spark, data_dir), [month])).coalesce(1).write.mode("overwrite").parquet(path)
+    ledger = build_ledger(orders(spark, data_dir), [month])
+    ledger.repartition(1).sortWithinPartitions(*READING_ORDER).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*LEDGER_COLUMNS)
 
 
@@ -132,10 +133,8 @@ def ledger_write_month(spark: SparkSession, data_dir: str, month: str = HISTORY_
 
 
 def ledger_read_months(spark: SparkSession, data_dir: str, months: tuple[str, ...] = HISTORY_READ_MONTHS) -> DataFrame:
-    """Store the ledger history by month, then read only ``months`` (partition-pruned)."""
-    store = os.path.join(new_run_dir(spark, "read_months"), "ledger")
-    replace_ledger(history(spark, data_dir), store)
-    return read_ledger(spark, store, months)
+    """The stored ledgers of ``months``; the scan skips the row groups of other months."""
+    return read_ledger_history(read_table(spark, data_dir, "ledger_history"), months)
 
 
 QUALITY_RULES = (
@@ -211,7 +210,7 @@ def sales_summary_merge_other(
 
 
 def close_control(ledger: DataFrame) -> DataFrame:
-    """Control figures per ledger month: row counts, shown totals, suppressed and refunded orders."""
+    """Control figures per ledger month: row counts, shown totals, orders refunded to zero, refunded orders."""
     order_row = F.col("shipping_presentment_original").isNotNull()
     return ledger.groupBy("order_month_yyyymm").agg(
         F.count(F.when(order_row, 1)).alias("order_rows"),
@@ -219,7 +218,9 @@ def close_control(ledger: DataFrame) -> DataFrame:
         F.sum("shown_gross_presentment").cast(TOTAL).alias("gross"),
         F.sum("shown_tax_presentment").cast(TOTAL).alias("tax"),
         F.sum("shown_net_presentment").cast(TOTAL).alias("net"),
-        F.count(F.when(order_row & (F.col("shown_gross_presentment") == 0), 1)).alias("zero_gross_orders"),
+        F.count_if((F.col("gross_presentment_original") > 0) & (F.col("shown_gross_presentment") == 0)).alias(
+            "zero_gross_orders"
+        ),
         F.count(F.when(order_row & F.col("same_month_refund_date").isNotNull(), 1)).alias("refunded_orders"),
     )
 

@@ -17,15 +17,15 @@ from monthclose.functions.money import TOTAL
 from monthclose.operators import orders as ops
 from monthclose.operators.preview import preview, preview_month
 from monthclose.session import new_run_dir
-from monthclose.sources.feed import current_orders, parse_deliveries, spread_for_parsing
+from monthclose.sources.feed import current_orders, parse_deliveries
 from monthclose.sources.tables import read_table
 
 TARGET_MONTH = "202509"
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw order feed, spread over all cores if its scan has fewer partitions."""
-    return spread_for_parsing(read_table(spark, data_dir, "json_orders"))
+    """The raw order feed."""
+    return read_table(spark, data_dir, "json_orders")
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:

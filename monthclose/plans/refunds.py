@@ -169,7 +169,8 @@ def late_refunds_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
     read from it.
     """
     staged_path = os.path.join(new_run_dir(spark, "late_refunds"), "deliveries")
-    parse_deliveries(feed(spark, data_dir)).write.mode("overwrite").parquet(staged_path)
+    deliveries = parse_deliveries(feed(spark, data_dir)).select("order_id", "synced_at", "reason", "refunds")
+    deliveries.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     readable = staged.where(F.col("reason").isNull())
     seen = (

@@ -105,10 +105,10 @@ refunds AS (
         FROM (SELECT order_id, payment_currency, order_month, json_extract(doc, '$.refunds[*]') AS l FROM amounts))
 ),
 transactions AS (
-  SELECT order_id, refund_pos, refund_id, refund_at, payment_currency, pos - 1 AS tx_pos,
+  SELECT order_id, order_month, refund_pos, refund_id, refund_at, payment_currency, pos - 1 AS tx_pos,
          t ->> '$.id' AS transaction_id, t ->> '$.currency' AS tx_currency,
          CAST(t ->> '$.amount' AS DECIMAL(18,4)) AS amount
-  FROM (SELECT order_id, refund_pos, refund_id, refund_at, payment_currency,
+  FROM (SELECT order_id, order_month, refund_pos, refund_id, refund_at, payment_currency,
                unnest(l) AS t, generate_subscripts(l, 1) AS pos
         FROM (SELECT *, json_extract(r, '$.transactions[*]') AS l FROM refunds))
 ),

@@ -1,12 +1,13 @@
 """The order feed: raw JSON deliveries to typed current orders.
 
 The feed delivers an order again whenever it changes, so ``order_id`` repeats
-and the delivery with the greatest ``synced_at`` is the current state. Every
-delivery is parsed once with an explicit schema that declares only the paths
-the accounting jobs read; every scalar is read as text and cast afterwards, so
-decimal amounts stay exact and a bad value is detected instead of hidden.
+and the delivery with the greatest ``synced_at`` is the current state. It is
+chosen first, and only current documents are parsed, once, with an explicit
+schema that declares only the paths the accounting jobs read. Amounts and rates
+are read as variants and cast afterwards, so they stay exact and a bad value is
+detected instead of hidden. A number too large for its type stops the job.
 
-A delivery is *readable* when its document is a complete JSON object, every
+A delivery is *readable* when its document is one complete JSON object, every
 amount and rate read is a plain number, and every ``created_at`` read is ISO
 date-time text. Unreadable deliveries carry a ``reason`` and never reach a
 ledger.
@@ -14,19 +15,21 @@ ledger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from monthclose.functions.clock import wall_clock, wall_clock_sql
-from monthclose.functions.money import RATE_SQL, money_sql, number_ok_sql, presentment, to_money
+from monthclose.functions.money import MONEY_SQL, RATE_SQL, fits_sql, money_sql, number_ok_sql, presentment, to_money
 
 S = StringType()
-CORRUPT = "_corrupt_record"
+V = VariantType()
 
 
 def _money_set() -> StructType:
-    return StructType([StructField("presentment_money", StructType([StructField("amount", S)]))])
+    return StructType([StructField("presentment_money", StructType([StructField("amount", V)]))])
 
 
 DOCUMENT_SCHEMA = StructType(
@@ -45,7 +48,7 @@ DOCUMENT_SCHEMA = StructType(
         ),
         StructField("subtotal_price_set", _money_set()),
         StructField("total_tax_set", _money_set()),
-        StructField("tax_lines", ArrayType(StructType([StructField("rate", S)]))),
+        StructField("tax_lines", ArrayType(StructType([StructField("rate", V)]))),
         StructField(
             "shipping_lines",
             ArrayType(
@@ -71,7 +74,7 @@ DOCUMENT_SCHEMA = StructType(
                             "transactions",
                             ArrayType(
                                 StructType(
-                                    [StructField("id", S), StructField("amount", S), StructField("currency", S)]
+                                    [StructField("id", S), StructField("amount", V), StructField("currency", S)]
                                 )
                             ),
                         ),
@@ -82,16 +85,10 @@ DOCUMENT_SCHEMA = StructType(
                 )
             ),
         ),
-        StructField(CORRUPT, S),
     ]
 )
 
-# Strict JSON: no single quotes; malformed text lands in the corrupt-record field.
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowSingleQuotes": "false",
-}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 REASONS = ("null_document", "not_json_object", "bad_number", "bad_timestamp")
 
@@ -105,31 +102,30 @@ def _amount(money_set: str) -> str:
     return f"{money_set}.presentment_money.amount"
 
 
-NUMBERS_OK_SQL = " AND ".join(
-    [
-        number_ok_sql(_amount("d.subtotal_price_set")),
-        number_ok_sql(_amount("d.total_tax_set")),
-        _all("d.tax_lines", "tl", number_ok_sql("tl.rate")),
-        _all(
-            "d.shipping_lines",
-            "sl",
-            " AND ".join(
-                [
-                    number_ok_sql(_amount("sl.price_set")),
-                    number_ok_sql(_amount("sl.discounted_price_set")),
-                    _all("sl.discount_allocations", "da", number_ok_sql(_amount("da.amount_set"))),
-                ]
-            ),
-        ),
-        _all(
-            "d.refunds",
-            "r",
-            _all("r.transactions", "t", number_ok_sql("t.amount"))
-            + " AND "
-            + _all("r.refund_line_items", "li", number_ok_sql(_amount("li.total_tax_set"))),
-        ),
-    ]
-)
+def _amounts(money_check: Callable[[str], str], rate_check: Callable[[str], str]) -> str:
+    """SQL: every amount and rate of the document ``d`` passes its check."""
+    line = " AND ".join(
+        [
+            money_check(_amount("sl.price_set")),
+            money_check(_amount("sl.discounted_price_set")),
+            _all("sl.discount_allocations", "da", money_check(_amount("da.amount_set"))),
+        ]
+    )
+    transactions = _all("r.transactions", "t", money_check("t.amount"))
+    refund_lines = _all("r.refund_line_items", "li", money_check(_amount("li.total_tax_set")))
+    return " AND ".join(
+        [
+            money_check(_amount("d.subtotal_price_set")),
+            money_check(_amount("d.total_tax_set")),
+            _all("d.tax_lines", "tl", rate_check("tl.rate")),
+            _all("d.shipping_lines", "sl", line),
+            _all("d.refunds", "r", f"{transactions} AND {refund_lines}"),
+        ]
+    )
+
+
+NUMBERS_OK_SQL = _amounts(number_ok_sql, number_ok_sql)
+NUMBERS_FIT_SQL = _amounts(lambda x: fits_sql(x, MONEY_SQL), lambda x: fits_sql(x, RATE_SQL))
 
 
 def _timestamp_ok(x: str) -> str:
@@ -140,9 +136,10 @@ TIMESTAMPS_OK_SQL = _timestamp_ok("d.created_at") + " AND " + _all("d.refunds",
 
 REASON_SQL = f"""CASE
   WHEN _missing THEN 'null_document'
-  WHEN d IS NULL OR d.{CORRUPT} IS NOT NULL THEN 'not_json_object'
+  WHEN d IS NULL THEN 'not_json_object'
   WHEN NOT ({NUMBERS_OK_SQL}) THEN 'bad_number'
   WHEN NOT ({TIMESTAMPS_OK_SQL}) THEN 'bad_timestamp'
+  WHEN NOT ({NUMBERS_FIT_SQL}) THEN raise_error(concat('Order ', order_id, ' has an amount or rate out of range'))
 END"""
 
 TYPED_REFUNDS_SQL = f"""transform(d.refunds, (r, i) -> named_struct(
@@ -161,34 +158,22 @@ TYPED_SHIPPING_LINES_SQL = f"""transform(d.shipping_lines, sl -> named_struct(
 TAX_RATES_SQL = f"transform(d.tax_lines, tl -> try_cast(tl.rate AS {RATE_SQL}))"
 
 
-def spread_for_parsing(raw: DataFrame) -> DataFrame:
-    """Hash the deliveries by ``order_id`` over every core when the scan gives fewer partitions.
-
-    Parsing is CPU-bound. A large feed is scanned as many file splits and is
-    left as it is; a small one stored in a few row groups would otherwise be
-    parsed by a few tasks only. Hashing by ``order_id`` (rather than
-    round-robin) needs no pre-sort, and the latest-version aggregate reuses the
-    partitioning, so the plan still has a single exchange.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores, "order_id")
-    return raw
-
-
 def read_documents(raw: DataFrame) -> DataFrame:
-    """Each delivery with its document parsed as ``d`` (text leaves), not yet checked or typed.
+    """Each delivery with its document parsed as ``d``, not yet checked or typed.
 
-    The parse is wrapped in a one-element ``explode`` so the optimizer cannot
-    copy ``from_json`` into later filters.
+    The text is parsed as the only element of an array, which leaves no room
+    for anything before or after one complete object; ``d`` is NULL otherwise.
+    The ``explode`` keeps the optimizer from copying ``from_json`` into later
+    filters.
     """
+    documents = F.from_json(F.concat(F.lit("["), "raw_json", F.lit("]")), ArrayType(DOCUMENT_SCHEMA), JSON_OPTIONS)
     return raw.select(
         "order_id",
         "synced_at",
         "customer_id",
         F.col("raw_json").isNull().alias("_missing"),
-        F.explode(F.array(F.from_json("raw_json", DOCUMENT_SCHEMA, JSON_OPTIONS))).alias("d"),
-    )
+        F.explode(F.array(documents)).alias("_documents"),
+    ).select("order_id", "synced_at", "customer_id", "_missing", F.expr("IF(size(_documents) = 1, _documents[0], NULL)").alias("d"))
 
 
 def type_documents(documents: DataFrame) -> DataFrame:
@@ -228,26 +213,20 @@ def parse_deliveries(raw: DataFrame) -> DataFrame:
     return type_documents(read_documents(raw))
 
 
-def latest_deliveries(typed: DataFrame) -> DataFrame:
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per ``order_id``: its delivery with the greatest ``synced_at``.
 
-    Rows equal in ``order_id`` and ``synced_at`` are copies, so the choice is
-    unique. The aggregate combines map-side, so an order delivered many times
-    is reduced before the shuffle.
+    Rows equal in ``order_id`` and ``synced_at`` are copies, so any of them will
+    do. Spark keeps one row per order on each side of the shuffle.
     """
-    payload = [c for c in typed.columns if c not in ("order_id", "synced_at")]
-    current = typed.groupBy("order_id").agg(
-        F.max_by(F.struct("synced_at", *payload), "synced_at").alias("_current")
-    )
-    return current.select("order_id", "_current.*")
+    newest_first = Window.partitionBy("order_id").orderBy(F.desc("synced_at"))
+    return deliveries.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
 def current_orders(raw: DataFrame) -> DataFrame:
     """Typed current orders whose latest delivery is readable (no ``reason`` column).
 
-    The latest delivery of each order is chosen on the parsed but untyped
-    document, so only current documents are checked and typed, and a query
-    that reads a few columns only computes those.
+    The latest delivery of each order is chosen before any document is parsed.
     """
-    latest = latest_deliveries(read_documents(raw))
+    latest = read_documents(latest_deliveries(raw))
     return type_documents(latest).where(F.col("reason").isNull()).drop("reason")
