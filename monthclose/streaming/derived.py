@@ -73,7 +73,8 @@ def latest_totals(spark: SparkSession, root: str, before_batch: int | None = Non
     if before_batch is not None:
         totals = totals.where(F.col("version") < before_batch)
     newest = totals.agg(F.max("version")).first()[0]
-    return totals.where(F.col("version") == F.lit(newest)) if newest is not None else totals.limit(0)
+    # Each version has a row without orders, so that one without any total counts as well.
+    return totals.where((F.col("version") == F.lit(newest)) & (F.col("orders") != 0))
 
 
 def update_totals(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
@@ -84,9 +85,15 @@ def update_totals(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     totals = prev.unionByName(delta).groupBy(*keys).agg(
         F.sum("orders").alias("orders"), F.sum("gross").cast(TOTAL).alias("gross")
     )
-    totals.where(F.col("orders") != 0).withColumn("version", F.lit(batch_id).cast("long")).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(root, "totals", f"batch={batch_id}"))
+    marker = spark.range(1).select(
+        F.lit(None).cast("string").alias(keys[0]),
+        F.lit(None).cast("string").alias(keys[1]),
+        F.lit(0).cast("long").alias("orders"),
+        F.lit(0).cast(TOTAL).alias("gross"),
+    )
+    totals.where(F.col("orders") != 0).unionByName(marker).withColumn(
+        "version", F.lit(batch_id).cast("long")
+    ).write.mode("overwrite").parquet(os.path.join(root, "totals", f"batch={batch_id}"))
 
 
 def _stored(spark: SparkSession, store: str, months: list[str]) -> DataFrame:
@@ -96,22 +103,40 @@ def _stored(spark: SparkSession, store: str, months: list[str]) -> DataFrame:
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
+def _staged_months(spark: SparkSession, path: str) -> list[str]:
+    try:
+        return sorted(row.month for row in spark.read.schema("month string").parquet(path).collect())
+    except AnalysisException:
+        return []
+
+
 def refresh_ledger(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, store: str) -> list[str]:
-    """Rewrite the stored months the batch's changed orders touch; returns those months."""
+    """Rewrite the stored months the batch's changed orders touch; returns those months.
+
+    The new months are staged in full before the store changes. A batch that is
+    replayed after a stop publishes what was staged, since by then the store
+    may lack the month that was being replaced.
+    """
     parse_deliveries(batch).where(F.col("reason").isNotNull()).select("order_id", "synced_at", "reason").write.mode(
         "overwrite"
     ).parquet(os.path.join(root, "quarantine", f"batch={batch_id}"))
-    changes = read_changes(spark, root, batch_id)
-    old_rows = sales_ledger(_side(changes, "old"), None)
-    new_rows = sales_ledger(_side(changes, "new"), None)
-    months = old_rows.select(PARTITION).unionByName(new_rows.select(PARTITION)).distinct().collect()
-    touched = sorted(r[PARTITION] for r in months)
-    if not touched:
-        return []
-    kept = _stored(spark, store, touched).join(changes.select("order_id"), "order_id", "left_anti")
-    content = kept.unionByName(new_rows.where(F.col(PARTITION).isin(touched)))
     staging = os.path.join(root, "ledger_staging", f"batch={batch_id}")
-    content.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+    done = os.path.join(root, "ledger_staged", f"batch={batch_id}")
+    touched = _staged_months(spark, done)
+    if not touched:
+        changes = read_changes(spark, root, batch_id)
+        old_rows = sales_ledger(_side(changes, "old"), None)
+        new_rows = sales_ledger(_side(changes, "new"), None)
+        months = old_rows.select(PARTITION).unionByName(new_rows.select(PARTITION)).distinct().collect()
+        touched = sorted(r[PARTITION] for r in months)
+        if not touched:
+            return []
+        kept = _stored(spark, store, touched).join(changes.select("order_id"), "order_id", "left_anti")
+        content = kept.unionByName(new_rows.where(F.col(PARTITION).isin(touched)))
+        content.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+        spark.createDataFrame([(month,) for month in touched], "month string").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(done)
     staged = read_ledger(spark, staging)
     write_ledger_months(staged, store)
     present = {r[PARTITION] for r in staged.select(PARTITION).distinct().collect()}

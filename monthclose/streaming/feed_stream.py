@@ -132,6 +132,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     staged = spark.read.schema(TABLE_SCHEMA).parquet(staged_path)
     touched = sorted(r["bucket"] for r in staged.select("bucket").distinct().collect())
     if not touched:
+        spark.createDataFrame([], CHANGE_SCHEMA).write.mode("overwrite").parquet(
+            os.path.join(root, "changes", f"batch={batch_id}")
+        )
         return 0
 
     versions = current_versions(spark, root, before_batch=batch_id)
