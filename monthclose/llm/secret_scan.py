@@ -77,7 +77,7 @@ class RandomnessModel:
         return F.aggregate(F.sequence(F.lit(1), F.length(string) - 1), F.lit(0.0), add)
 
 
-def train(samples: DataFrame, least_ratio: float = 15.0) -> RandomnessModel:
+def train(samples: DataFrame, least_ratio: float = 5.0) -> RandomnessModel:
     """Learn from labelled strings (``string``, ``random``): first-order Markov models of both classes.
 
     Pairs of characters are counted over all samples; the driver gets one count

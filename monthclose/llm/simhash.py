@@ -74,7 +74,10 @@ def _keys(value: Column, segments: int, low: bool) -> Column:
 
 
 def linked_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
-    """Pairs ``a``, ``b`` of distinct ``fingerprint`` values that differ in at most ``max_distance`` bits."""
+    """Pairs ``a``, ``b`` of distinct ``fingerprint`` values that differ in at most ``max_distance`` bits.
+
+    A pair comes once for each segment in which it differs in one bit or none.
+    """
     segments = (max_distance + 2) // 2  # the most even spread of the bits leaves a segment with one or none
     distinct = staged(fingerprints.select("fingerprint").distinct(), "fingerprints")
     side = lambda name, low: distinct.select(
