@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from monthclose.llm import byte_bpe, decontamination, quality, secret_scan, simhash
 from monthclose.llm.jobs import tokenizer_file
-from monthclose.llm.staging import staged
+from monthclose.llm.staging import staged, use_short_batches
 from monthclose.sources.tables import read_table
 
 
@@ -24,11 +24,13 @@ def without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
+    use_short_batches(spark)
     return quality.good_documents(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the least id."""
+    use_short_batches(spark)
     groups = simhash.near_duplicates(docs, shingle=3, max_distance=3)
     return without(docs, groups.where("doc_id <> component_id"), "near-duplicates")
 
@@ -48,6 +50,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its very text."""
+    use_short_batches(spark)
     encode, decode = byte_bpe.byte_bpe(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
     encoded = docs.withColumn("token_ids", encode("text"))
     lossless = decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")

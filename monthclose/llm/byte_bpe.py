@@ -61,6 +61,13 @@ def codec(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Codec:
     return Codec(rank_file, pattern)
 
 
+def each(values: pa.Array, convert: Callable[[object], bytes], part: int = 500) -> pa.Array:
+    """``convert`` of every value, in parts, so that few results are held twice."""
+    parts = (values.slice(start, part) for start in range(0, len(values), part))
+    converted = [pa.array([convert(value.as_py()) for value in some], pa.binary()) for some in parts]
+    return pa.concat_arrays(converted) if converted else pa.array([], pa.binary())
+
+
 def byte_bpe(spark: SparkSession, rank_path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """The column functions ``encode`` (string to binary ids) and ``decode`` (binary ids to bytes).
 
@@ -73,12 +80,10 @@ def byte_bpe(spark: SparkSession, rank_path: str) -> tuple[Callable[[Column], Co
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        to_ids = codec(ranks.value).encode
-        return pa.array((to_ids(text.as_py()) for text in texts), pa.binary())
+        return each(texts, codec(ranks.value).encode)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        to_bytes = codec(ranks.value).decode
-        return pa.array((to_bytes(row.as_py()) for row in ids), pa.binary())
+        return each(ids, codec(ranks.value).decode)
 
     return encode, decode

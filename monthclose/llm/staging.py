@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from monthclose.session import new_run_dir
 
 
+#: Texts and token ids are long, so Python workers get them in batches of fewer rows than Spark's 10,000.
+ROWS_PER_BATCH = 1_000
+
+
+def use_short_batches(spark: SparkSession) -> None:
+    """Bound the memory of Python workers for this session, unless it asks for shorter batches itself."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= ROWS_PER_BATCH:
+        spark.conf.set(key, ROWS_PER_BATCH)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
 
