@@ -3,7 +3,9 @@
 Each text gets a few shares, such as that of symbols or of repeated words. How
 high a share may be is not fixed: it is read from quantile sketches of each
 language and source, so that a source of tables or of poems is measured against
-its own kind. Sketches of parts of the data merge, so Spark builds them in
+its own kind. A text of a rare source is measured against its whole language, and
+one of a rare language against all texts, for a few texts would set their own
+limits. Sketches of parts of the data merge, so Spark builds them in
 parallel, and one group with a third of all rows is no obstacle.
 """
 
@@ -32,6 +34,8 @@ SHARES = {
 }
 #: Quartile distances above the upper quartile, and the sketches' accuracy (rank error 1 in 2,000).
 SPREADS, ACCURACY = 4, 2_000
+#: Texts with words that a group needs for limits of its own; junk only moves its upper quartile from a quarter of them on.
+LEAST_TEXTS = 30
 #: Byte classes: 1 white space, 2 symbols, 3 capital letters, 4 other marks, 5 inner bytes of a character.
 BYTE_CLASS = np.zeros(256, np.uint8)
 BYTE_CLASS[[*b"\t\n\v\f\r "]] = 1
@@ -85,16 +89,30 @@ def quality_limits(counted: DataFrame) -> DataFrame:
 
     A limit lies above the group's upper quartile by ``SPREADS`` times the
     distance of the quartiles, and by the share's least room at any rate. The
-    result is written as a table, so that Spark knows its size when it joins it.
+    group is the pair if it has ``LEAST_TEXTS``, else its language if that has
+    as many, else all rows. Both tables are written, so that the quartiles are
+    computed once and Spark knows the result's size when it joins it.
     """
-    quartiles = counted.groupBy("lang", "source").agg(
-        *(F.percentile_approx(F.expr(share), [0.25, 0.75], ACCURACY).alias(name) for name, (share, _) in SHARES.items())
+    quartiles = counted.groupingSets([["lang", "source"], ["lang"], []], "lang", "source").agg(
+        F.grouping_id().alias("level"),
+        F.count_if(F.col("quality.n_words") > 0).alias("n_texts"),
+        *(F.percentile_approx(F.expr(share), [0.25, 0.75], ACCURACY).alias(name) for name, (share, _) in SHARES.items()),
     )
     limits = [
         (F.col(name)[1] + F.greatest(F.lit(room), SPREADS * (F.col(name)[1] - F.col(name)[0]))).alias(name)
         for name, (_, room) in SHARES.items()
     ]
-    return staged(quartiles.select("lang", "source", F.struct(*limits).alias("limits")), "quality-limits")
+    groups = staged(quartiles.select("level", "lang", "source", "n_texts", F.struct(*limits).alias("limits")), "quality-groups")
+    own = F.when(F.col("n_texts") >= LEAST_TEXTS, F.col("limits"))
+    pairs = groups.where("level = 0").select("lang", "source", own.alias("of_pair"))
+    languages = groups.where("level = 1").select(F.col("lang").alias("of_lang"), own.alias("of_language"))
+    everything = groups.where("level = 3").select(F.col("limits").alias("of_all"))
+    return staged(
+        pairs.join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("of_lang")))
+        .crossJoin(F.broadcast(everything))
+        .select("lang", "source", F.coalesce("of_pair", "of_language", "of_all").alias("limits")),
+        "quality-limits",
+    )
 
 
 def judged(counted: DataFrame, limits: DataFrame) -> DataFrame:
@@ -102,7 +120,7 @@ def judged(counted: DataFrame, limits: DataFrame) -> DataFrame:
 
     A text fails the base rules if it has fewer than 50 words or if more than
     half of its words stand in three-word windows that occur twice or more. It
-    is kept if it passes them and none of its shares is over the limit of its
+    is kept if it passes them and none of its shares is over the limit for its
     language and source. Null languages and sources are groups like any other.
     Null and empty texts have no words, so they fail.
     """
