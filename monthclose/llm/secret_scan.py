@@ -2,9 +2,10 @@
 
 Passwords and keys in known forms are found by patterns. Other keys have no
 form but randomness, so two character Markov models judge every long string:
-one of random strings and one of ordinary words and identifiers, each learned
-from labelled samples. A string whose log-likelihood ratio favours the random
-model by enough is a secret too. All steps are Spark SQL expressions.
+one of random strings and one of ordinary words, identifiers and numbers, each
+learned from labelled samples. The parts of a string whose log-likelihood ratio
+favours the random model by enough are secrets too, so a key is found behind a
+long path or name as well. All steps are Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ RANDOM = "random"
 KINDS = [form[0] for form in FORMS] + [RANDOM]
 #: Strings that the Markov models judge, and the characters these consist of.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-LONG_STRING = f"[{ALPHABET}]{{20,}}"
+#: Shorter random parts of a long string can be abbreviations.
+LEAST_LENGTH, LEAST_PART = 20, 10
+LONG_STRING = f"[{ALPHABET}]{{{LEAST_LENGTH},}}"
 SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
 
 
@@ -74,7 +77,54 @@ class RandomnessModel:
         def add(total: Column, at: Column) -> Column:
             return total + F.get(F.lit(self.ratios), index(at) * len(ALPHABET) + index(at + 1))
 
-        return F.aggregate(F.sequence(F.lit(1), F.length(string) - 1), F.lit(0.0), add)
+        pairs = F.when(F.length(string) > 1, F.sequence(F.lit(1), F.length(string) - 1)).otherwise(F.expr("CAST(array() AS array<int>)"))
+        return F.aggregate(pairs, F.lit(0.0), add)
+
+    def random_parts(self, span: Column) -> Column:
+        """Spans of the random parts of a long string's span.
+
+        A part is one or more neighbouring runs of letters and digits. The parts
+        are those with the greatest sum of ratios, less ``least_ratio`` for each
+        part: ``closed`` is the best choice so far, and ``open`` the best one
+        whose last part reaches up to the latest run.
+        """
+        runs = F.transform(
+            F.regexp_extract_all(span["value"], F.lit("([A-Za-z0-9]*)([^A-Za-z0-9]+|$)"), F.lit(0)),
+            lambda run: F.struct(F.length(run).alias("length"), F.regexp_extract(run, "^[A-Za-z0-9]*", 0).alias("string")),
+        )
+        rated = F.transform(
+            runs, lambda run: F.struct(run["length"].alias("length"), F.length(run["string"]).alias("size"), self.ratio(run["string"]).alias("ratio"))
+        )
+
+        def choice(score: Column, parts: Column) -> Column:
+            return F.struct(score.alias("score"), parts.alias("parts"))
+
+        def part(start: Column, end: Column) -> Column:
+            return F.array(F.struct(start.alias("start"), end.alias("end")))
+
+        def add(state: Column, run: Column) -> Column:
+            closed, last = F.greatest(state["closed"], state["open"]), F.element_at(state["open"]["parts"], -1)
+            end = state["at"] + run["size"]
+            begun = choice(closed["score"] - self.least_ratio + run["ratio"], F.concat(closed["parts"], part(state["at"], end)))
+            before = F.slice(state["open"]["parts"], 1, F.size(state["open"]["parts"]) - 1)
+            longer = choice(state["open"]["score"] + run["ratio"], F.concat(before, part(last["start"], end)))
+            return F.struct(
+                (state["at"] + run["length"]).alias("at"), closed.alias("closed"), F.greatest(begun, longer).alias("open")
+            )
+
+        none = choice(F.lit(0.0), F.expr("CAST(array() AS array<struct<start: int, end: int>>)"))
+        never = choice(F.lit(-math.inf), part(F.lit(0), F.lit(0)))
+        start = F.struct(span["start"].alias("at"), none.alias("closed"), never.alias("open"))
+        parts = F.aggregate(rated, start, add, lambda state: F.greatest(state["closed"], state["open"])["parts"])
+        return F.transform(
+            F.filter(parts, lambda found: found["end"] - found["start"] >= LEAST_PART),
+            lambda found: F.struct(
+                found["start"].alias("start"),
+                span["kind"].alias("kind"),
+                found["end"].alias("end"),
+                F.substring(span["value"], found["start"] - span["start"] + 1, found["end"] - found["start"]).alias("value"),
+            ),
+        )
 
 
 def train(samples: DataFrame, least_ratio: float = 5.0) -> RandomnessModel:
@@ -104,18 +154,47 @@ def train(samples: DataFrame, least_ratio: float = 5.0) -> RandomnessModel:
     return RandomnessModel([r - o for r, o in zip(logs[True], logs[False])], least_ratio)
 
 
+#: Ordinary strings made of a word and the one after it, also shortened to consonants, and of ``n``, a number of up to 18 digits.
+SHAPES = [
+    "word",
+    "lower(word)",
+    "upper(word)",
+    "concat(lower(word), initcap(next))",
+    "concat(initcap(word), initcap(next))",
+    "concat(lower(word), n % 100)",
+    "concat(upper(word), n % 1000)",
+    "concat(n % 100, word)",
+    "concat(lower(word), n % 100, initcap(next))",
+    "translate(lower(word), 'aeiou', '')",
+    "concat(translate(upper(word), 'AEIOU', ''), initcap(next))",
+    "CAST(n AS string)",
+]
+
+
 def labelled_strings(documents: DataFrame, max_documents: int = 20_000) -> DataFrame:
     """Samples for ``train`` out of about ``max_documents`` documents, chosen by a hash of ``doc_id``.
 
-    The values of known secret forms are the random strings, and long words of
-    letters are the ordinary ones.
+    The random strings are the values of known secret forms and, as these may be
+    few or all of one kind, digests of the texts. The ordinary ones are up to 100
+    words of each text in the ``SHAPES`` of names, constants, parts of paths,
+    versions and numbers, which texts without code lack.
     """
     every = max(1, math.ceil(documents.count() / max_documents))
     texts = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
     known = F.concat(*(pattern_spans(F.col("text"), *form) for form in FORMS))
-    words = F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z_-]{7,}(?![A-Za-z0-9+/_=-])"), F.lit(0))
-    return texts.select(F.explode(known["value"]).alias("string"), F.lit(True).alias("random")).unionAll(
-        texts.select(F.explode(words).alias("string"), F.lit(False).alias("random"))
+    digests = F.expr("array(base64(unhex(sha2(text, 256))), sha2(text, 224))")
+    words = F.slice(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]{2,}\b"), F.lit(0)), 1, 100)
+    shapes = " ".join(f"WHEN {i} THEN {shape}" for i, shape in enumerate(SHAPES))
+    ordinary = (
+        texts.select(words.alias("words"))
+        .select("words", F.posexplode("words").alias("at", "word"))
+        .selectExpr("at", "word", "coalesce(get(words, at + 1), '') AS next", "pmod(xxhash64(word, at), 1000000000000000000) AS n")
+        .selectExpr(f"CASE at % {len(SHAPES)} {shapes} END AS string", "false AS random")
+    )
+    return (
+        texts.select(F.explode(known["value"]).alias("string"), F.lit(True).alias("random"))
+        .unionAll(texts.select(F.explode(digests).alias("string"), F.lit(True).alias("random")))
+        .unionAll(ordinary)
     )
 
 
@@ -128,18 +207,21 @@ def with_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     known = F.concat(*(pattern_spans(text, *form) for form in FORMS))
-    long = pattern_spans(text, RANDOM, LONG_STRING, 0, 20, [])
 
-    def new(span: Column) -> Column:
-        overlaps = F.exists("known", lambda form: (form["start"] < span["end"]) & (span["start"] < form["end"]))
-        return (model.ratio(span["value"]) >= model.least_ratio) & ~overlaps
+    long = pattern_spans(text, RANDOM, LONG_STRING, 0, LEAST_LENGTH, [])
+
+    def apart(span: Column) -> Column:
+        return ~F.exists("known", lambda form: (form["start"] < span["end"]) & (span["start"] < form["end"]))
 
+    columns = [f"`{name}`" for name in documents.columns]
     # Generators of one row, so that the spans are computed once however often they are used.
     return (
         documents.select("*", F.inline(F.array(F.struct(known.alias("known"), long.alias("long")))))
         .select(
-            *(f"`{name}`" for name in documents.columns),
-            F.explode(F.array(F.array_sort(F.concat("known", F.filter("long", new))))).alias("secrets"),
+            *columns,
+            F.explode(
+                F.array(F.array_sort(F.concat("known", F.flatten(F.transform(F.filter("long", apart), model.random_parts)))))
+            ).alias("secrets"),
         )
     )
 
