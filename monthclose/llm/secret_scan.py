@@ -29,7 +29,7 @@ KINDS = [form[0] for form in FORMS] + [RANDOM]
 #: Strings that the Markov models judge, and the characters these consist of.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Shorter random parts of a long string can be abbreviations.
-LEAST_LENGTH, LEAST_PART = 20, 10
+LEAST_LENGTH, LEAST_PART = 12, 10
 LONG_STRING = f"[{ALPHABET}]{{{LEAST_LENGTH},}}"
 SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
 
@@ -202,26 +202,26 @@ def with_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
     """Add ``secrets``: all secrets of ``text`` as an array of ``struct<start, kind, end, value>``, by start and kind.
 
     ``kind`` is an index into ``KINDS``. Positions are code points from 0, the
-    end exclusive. Random strings are reported where no known form overlaps
-    them. Null and empty texts have no secrets.
+    end exclusive. Random strings are looked for in what known forms leave of
+    the text. Null and empty texts have no secrets.
     """
     text = F.coalesce("text", F.lit(""))
     known = F.concat(*(pattern_spans(text, *form) for form in FORMS))
 
-    long = pattern_spans(text, RANDOM, LONG_STRING, 0, LEAST_LENGTH, [])
-
-    def apart(span: Column) -> Column:
-        return ~F.exists("known", lambda form: (form["start"] < span["end"]) & (span["start"] < form["end"]))
+    def blank(rest: Column, span: Column) -> Column:
+        length = span["end"] - span["start"]
+        return F.overlay(rest, F.repeat(F.lit(" "), length), span["start"] + 1, length)
 
+    long = pattern_spans(F.col("rest"), RANDOM, LONG_STRING, 0, LEAST_LENGTH, [])
     columns = [f"`{name}`" for name in documents.columns]
     # Generators of one row, so that the spans are computed once however often they are used.
     return (
-        documents.select("*", F.inline(F.array(F.struct(known.alias("known"), long.alias("long")))))
+        documents.select("*", F.explode(F.array(known)).alias("known"))
+        .select(*columns, "known", F.explode(F.array(F.aggregate("known", text, blank))).alias("rest"))
+        .select(*columns, "known", F.explode(F.array(long)).alias("long"))
         .select(
             *columns,
-            F.explode(
-                F.array(F.array_sort(F.concat("known", F.flatten(F.transform(F.filter("long", apart), model.random_parts)))))
-            ).alias("secrets"),
+            F.explode(F.array(F.array_sort(F.concat("known", F.flatten(F.transform("long", model.random_parts)))))).alias("secrets"),
         )
     )
 
