@@ -11,15 +11,17 @@ from monthclose.llm import (
     byte_bpe,
     decontamination,
     language_id,
+    nearest_vectors,
     packing,
     quality,
     secret_scan,
     simhash,
+    token_alignment,
     token_counts,
     toxicity,
     url_filter,
 )
-from monthclose.llm.staging import staged
+from monthclose.llm.staging import staged, use_short_batches
 from monthclose.sources.tables import read_table
 
 #: Verdict, host and beginning of the path.
@@ -154,3 +156,16 @@ def encode_and_decode(spark: SparkSession, data_folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(decode("token_ids"), 256).alias("decoded_sha256"),
     )
+
+
+def find_greatest_products(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The five vectors with the greatest inner products for every fiftieth vector, in steps of 1/256."""
+    vectors = read_table(spark, data_folder, "embeddings").select("vec_id", nearest_vectors.fixed_point(F.col("embedding")).alias("vector"))
+    return nearest_vectors.greatest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def align_tokenizers(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how usual their links are in all of them."""
+    use_short_batches(spark)
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_documents(read_table(spark, data_folder, "documents"), *files)
