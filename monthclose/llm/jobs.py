@@ -166,6 +166,6 @@ def find_greatest_products(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def align_tokenizers(spark: SparkSession, data_folder: str) -> DataFrame:
     """How the tokens of two tokenizers align in every document, and how usual their links are in all of them."""
-    use_short_batches(spark)
+    use_short_batches(spark, 250)
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     return token_alignment.align_documents(read_table(spark, data_folder, "documents"), *files)

@@ -11,11 +11,11 @@ from monthclose.session import new_run_dir
 ROWS_PER_BATCH = 1_000
 
 
-def use_short_batches(spark: SparkSession) -> None:
+def use_short_batches(spark: SparkSession, rows: int = ROWS_PER_BATCH) -> None:
     """Bound the memory of Python workers for this session, unless it asks for shorter batches itself."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(key)) <= ROWS_PER_BATCH:
-        spark.conf.set(key, ROWS_PER_BATCH)
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ import hashlib
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,12 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthclose.llm.byte_bpe import SAFE_CUT, SPLIT_PATTERN
+from monthclose.llm.byte_bpe import SPLIT_PATTERN, WHITE_SPACE
 from monthclose.llm.staging import staged
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 #: Cuts that a worker remembers before it starts afresh; it bounds memory only.
-REMEMBERED_CUTS = 300_000
+REMEMBERED_CUTS = 200_000
+#: Texts that are cut into words at a time.
+TEXTS = 100
 #: Ends of tokens that one piece of the merge holds.
 WORK = 1 << 16
 ALIGNED = T.StructType([T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("a_ids", "b_ids", "a_ends", "b_ends")])
@@ -39,31 +41,21 @@ DIGEST = T.StructType([T.StructField(name, T.LongType()) for name in ("n_a", "n_
 DIGEST = DIGEST.add("groups_sha256", "string").add("pairs", T.ArrayType(T.LongType())).add("times", T.ArrayType(T.IntegerType()))
 
 
-class Tokens(dict):
-    """Maps a cut of text to its ids as 32-bit integers, or to None if they do not spell its bytes.
+@dataclass(frozen=True)
+class Tokenizer:
+    """Encodes cuts of text that start a word or with white space; ``spelled`` has the bytes of each id."""
 
-    Cuts that repeat are encoded once, so long and frequent texts cost little more than looking up their words.
-    """
+    encode: Callable[[list[str]], Iterable[list[int]]]
+    spelled: list[bytes]
+    joined: str = ""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], spelled: list[bytes], cuts: re.Pattern):
-        super().__init__()
-        self.encode_cuts, self.spelled, self.cuts = encode, spelled, cuts
-        self.sizes = np.array([len(token) for token in spelled], np.int64)
-
-    def encode(self, texts: list[str]) -> list[bytes | None]:
-        if len(self) > REMEMBERED_CUTS:
-            self.clear()
-        cuts = [self.cuts.findall(text) for text in texts]
-        new = list(set().union(*cuts) - self.keys())
-        for cut, ids in zip(new, self.encode_cuts(new)):
-            same = b"".join([self.spelled[i] for i in ids]) == cut.encode()
-            self[cut] = array("i", ids).tobytes() if same else None
-        found = [list(map(self.__getitem__, parts)) for parts in cuts]
-        return [None if None in parts else b"".join(parts) for parts in found]
+    @functools.cached_property
+    def sizes(self) -> np.ndarray:
+        return np.array([len(token) for token in self.spelled], np.int32)
 
 
-def byte_level_tokens(definition: str) -> Tokens:
-    """Tokens of a byte-level BPE definition (JSON), whose vocabulary writes each byte as one character.
+def byte_level_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of a byte-level BPE definition (JSON), whose vocabulary writes each byte as one character.
 
     Its merges must come in the order of the ids they make, as they do wherever a
     rank file of the same vocabulary exists.
@@ -82,28 +74,62 @@ def byte_level_tokens(definition: str) -> Tokens:
     spelled = [b""] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
         spelled[i] = token
-    return Tokens(lambda cuts: map(encoding.encode_ordinary, cuts), spelled, SAFE_CUT)
+    return Tokenizer(lambda cuts: map(encoding.encode_ordinary, cuts), spelled)
+
 
+def piece_tokenizer(model: bytes) -> Tokenizer:
+    """The tokenizer of a SentencePiece model that puts a space before each text.
 
-def piece_tokens(model: bytes) -> Tokens:
-    """Tokens of a SentencePiece model that puts a space before each text, as the texts given here have one."""
+    A piece that has a space behind another character would reach from one word
+    to the next; such models are refused. Other white space within a longer piece
+    is found in ``joined``: no text may be cut before it.
+    """
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
     names = [pieces.IdToPiece(i) for i in range(pieces.GetPieceSize())]
+    if any(re.search(f"[^{SPACE}]{SPACE}", name) for name in names):
+        raise ValueError("The piece vocabulary has pieces that reach from one word to the next")
+    joined = "".join(sorted(set(re.findall(f"[{WHITE_SPACE}]", "".join(name for name in names if len(name) > 1)))))
     spelled = [bytes([int(name[1:-1], 16)]) if pieces.IsByte(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
-    space = [pieces.PieceToId(SPACE)]
 
     def encode(cuts: list[str]) -> Iterator[list[int]]:
-        ids = pieces.Encode([cut[1:] for cut in cuts], num_threads=1)
-        return (found if cut != " " else space for cut, found in zip(cuts, ids))
+        # The model's own space replaces a written one, or is taken away again.
+        found = pieces.Encode([cut[1:] if cut[0] == " " else cut for cut in cuts], num_threads=1)
+        return (ids if cut[0] == " " and ids else ids[1:] or [pieces.PieceToId(SPACE)] for cut, ids in zip(cuts, found))
+
+    return Tokenizer(encode, spelled, joined)
 
-    # Where no piece has a space behind another character, no token reaches over such a place.
-    inside = any(re.search(f"[^{SPACE}]{SPACE}", name) for name in names)
-    return Tokens(encode, spelled, re.compile("(?s).+" if inside else " *[^ ]+| +"))
+
+class Words(dict):
+    """Maps a cut of text to its ids by both tokenizers, as 32-bit integers.
+
+    The second is None if its tokens do not spell the cut. Cuts that repeat are
+    encoded once, so frequent words only cost looking them up.
+    """
+
+    def __init__(self, a: Tokenizer, b: Tokenizer):
+        super().__init__()
+        self.a, self.b = a, b
+        white, joined = WHITE_SPACE, re.escape(a.joined + b.joined)
+        further = f"(?:[{joined}][{white}]*[^{white}]*)*" if joined else ""
+        self.cuts = re.compile(f"[{white}]*[^{white}]+{further}|[{white}]+")
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        """Both ids of each text; empty for an empty text, and for one that its tokens do not spell."""
+        if len(self) > REMEMBERED_CUTS:
+            self.clear()
+        cuts = [self.cuts.findall(text) for text in texts]
+        new = list(set().union(*cuts) - self.keys())
+        for cut, a_ids, b_ids in zip(new, self.a.encode(new), self.b.encode(new)):
+            same = b"".join(map(self.b.spelled.__getitem__, b_ids)) == cut.encode()
+            self[cut] = array("i", a_ids).tobytes(), array("i", b_ids).tobytes() if same else None
+        for parts in cuts:
+            a_ids, b_ids = zip(*map(self.__getitem__, parts)) if parts else ((), ())
+            yield (b"", b"") if None in b_ids else (b"".join(a_ids), b"".join(b_ids))
 
 
 @functools.lru_cache(maxsize=1)
-def both_tokens(definition: str, model: bytes) -> tuple[Tokens, Tokens]:
-    return byte_level_tokens(definition), piece_tokens(model)
+def shared_words(definition: str, model: bytes) -> Words:
+    return Words(byte_level_tokenizer(definition), piece_tokenizer(model))
 
 
 @dataclass(frozen=True)
@@ -169,24 +195,23 @@ def token_aligner(spark: SparkSession, byte_level_path: str, piece_path: str) ->
         files = spark.sparkContext.broadcast((definition.read(), model.read()))
 
     @F.arrow_udf(ALIGNED)
-    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sides = both_tokens(*files.value)
-        for texts in batches:
-            spaced = [f" {text}" if text else "" for text in texts.to_pylist()]
-            encoded = [(b"", b"") if None in ids else ids for ids in zip(*(side.encode(spaced) for side in sides))]
-            ids, starts = [], []
-            for side in zip(*encoded):
-                ids.append(np.frombuffer(b"".join(side), np.int32))
-                starts.append(np.cumsum([0, *(len(some) // 4 for some in side)]))
-            ends = [np.cumsum(side.sizes[found]) for side, found in zip(sides, ids)]
-            found = merged_overlaps(*ends)
-            columns, groups = [], np.searchsorted(found.a[found.closed], starts[0])
-            for found_ids, start in zip(ids, starts):
-                columns.append(pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(found_ids)))
-            for closing, start in ((found.a, starts[0]), (found.b, starts[1])):
-                within = closing[found.closed] + 1 - np.repeat(start[:-1], np.diff(groups))
-                columns.append(pa.ListArray.from_arrays(pa.array(groups, pa.int32()), pa.array(within.astype(np.int32))))
-            yield pa.StructArray.from_arrays(columns, ["a_ids", "b_ids", "a_ends", "b_ends"])
+    def align(texts: pa.Array) -> pa.Array:
+        words = shared_words(*files.value)
+        encoded = []
+        for start in range(0, len(texts), TEXTS):
+            encoded += words.encode([f" {text}" if text else "" for text in texts.slice(start, TEXTS).to_pylist()])
+        sides = [[ids[i] for ids in encoded] for i in range(2)]
+        starts = [np.cumsum([0, *(len(ids) // 4 for ids in side)]) for side in sides]
+        ids = [np.frombuffer(b"".join(side), np.int32) for side in sides]
+        ends = [np.cumsum(tokenizer.sizes[some], dtype=np.int64) for tokenizer, some in zip((words.a, words.b), ids)]
+        found = merged_overlaps(*ends)
+        closing = found.a[found.closed], found.b[found.closed]
+        groups = np.searchsorted(closing[0], starts[0])
+        columns = [pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(some)) for some, start in zip(ids, starts)]
+        for last, start in zip(closing, starts):
+            within = last + 1 - np.repeat(start[:-1], np.diff(groups))
+            columns.append(pa.ListArray.from_arrays(pa.array(groups, pa.int32()), pa.array(within.astype(np.int32))))
+        return pa.StructArray.from_arrays(columns, ["a_ids", "b_ids", "a_ends", "b_ends"])
 
     return align
 
