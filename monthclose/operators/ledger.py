@@ -221,9 +221,12 @@ def sales_ledger(
     months: Iterable[str] | None = None,
     dedupe: bool = False,
     tax_exclusive: Iterable[str] = TAX_EXCLUSIVE_COUNTRIES,
+    keep: Iterable[str] = (),
 ) -> DataFrame:
     """Ledger rows of ``months`` (all months when None) from typed current orders.
 
+    Columns of the order named in ``keep`` come before the ledger's own.
+
     ``dedupe=False`` multiplies refund amounts as the ledgers already closed do;
     ``dedupe=True`` counts each refund transaction and refund tax once.
     Identical rows are never merged.
@@ -240,7 +243,18 @@ def sales_ledger(
     reversal_filter = f"_om IS NOT NULL AND r.month IS NOT NULL AND r.month <> _om AND {_wanted('r.month', months)}"
     reversals = f"transform(filter(_refunds, r -> {reversal_filter}), r -> {REVERSAL_ROW_SQL})"
     no_rows = f"CAST(array() AS ARRAY<{LEDGER_SCHEMA.simpleString()}>)"
-    return src.select(F.expr(f"inline(concat({order_rows}, coalesce({reversals}, {no_rows})))"))
+    return src.select(*keep, F.expr(f"inline(concat({order_rows}, coalesce({reversals}, {no_rows})))"))
+
+
+def is_reversal() -> Column:
+    """Whether a ledger row reverses a refund of another month; only such rows have no original shipping amount."""
+    return F.col("shipping_presentment_original").isNull()
+
+
+def booking_date() -> Column:
+    """The date a ledger row is booked on: that of the order, or of the refund for a reversal row."""
+    text = F.when(is_reversal(), F.col("same_month_refund_date")).otherwise(F.col("order_date"))
+    return F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)).try_cast("date")
 
 
 #: Display date text, refund date text with NULLs first, order id. Column names, so that importing needs no session.

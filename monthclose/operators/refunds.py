@@ -202,6 +202,38 @@ def refund_transactions(orders: DataFrame, month: str) -> DataFrame:
     )
 
 
+def booked_transactions(orders: DataFrame) -> DataFrame:
+    """Every payment-currency refund transaction with its booking and how often the ledger deducts it.
+
+    A transaction is ``netted`` in its order's row when order and refund are of the
+    same month, ``reversed`` in the refund's month when they are not, and ``unbooked``
+    when either has no month. Netted amounts are deducted once for each refund
+    (id and time) that the order has in the month, as the ledger does.
+    """
+    same = f"filter(refunds, r -> {yyyymm_sql('r.created_at')} = {yyyymm_sql('created_at')})"
+    times = F.expr(f"array_size(array_distinct(transform({same}, r -> struct(r.id, r.created_at))))")
+    refunds = orders.select("order_id", payment_currency().alias("payment_currency"), yyyymm(F.col("created_at")).alias("order_month_yyyymm"), times.alias("times"), F.explode("refunds").alias("r"))
+    rows = refunds.select("*", yyyymm(F.col("r.created_at")).alias("refund_month_yyyymm"), F.explode("r.transactions").alias("t")).where("t.currency = payment_currency")
+    same_month = F.col("order_month_yyyymm") == F.col("refund_month_yyyymm")
+    counted = rows.withColumn("booking", F.when(same_month, "netted").when(~same_month, "reversed").otherwise("unbooked")).withColumn(
+        "times_counted", F.when(same_month, F.col("times")).when(~same_month, 1).otherwise(0)
+    )
+    return counted.select(
+        "order_id",
+        F.col("r.pos").alias("refund_pos"),
+        F.col("t.pos").alias("tx_pos"),
+        F.col("r.id").alias("refund_id"),
+        F.col("t.id").alias("transaction_id"),
+        "payment_currency",
+        F.col("t.amount").alias("amount"),
+        "order_month_yyyymm",
+        "refund_month_yyyymm",
+        "booking",
+        "times_counted",
+        (F.col("t.amount") * F.col("times_counted")).cast(MONEY).alias("deducted_amount"),
+    )
+
+
 def explode_refund_lines(orders: DataFrame) -> DataFrame:
     """One row per refund line; a refund without lines keeps one row of NULLs."""
     refunds = orders.select("order_id", F.explode(F.col("refunds")).alias("r"))

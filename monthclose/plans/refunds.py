@@ -25,6 +25,11 @@ def refund_transactions(spark: SparkSession, data_dir: str, month: str = TARGET_
     return rops.refund_transactions(orders(spark, data_dir), month)
 
 
+def refund_transactions_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment-currency refund transaction, to trace each ledger deduction to its transactions."""
+    return rops.booked_transactions(orders(spark, data_dir))
+
+
 def refund_lines_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rops.explode_refund_lines(orders(spark, data_dir))
 

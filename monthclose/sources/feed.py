@@ -15,7 +15,7 @@ ledger.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,7 +88,8 @@ DOCUMENT_SCHEMA = StructType(
     ]
 )
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+#: NaN and Infinity are not JSON, so a document with one is not readable.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 REASONS = ("null_document", "not_json_object", "bad_number", "bad_timestamp")
 
@@ -158,8 +159,8 @@ TYPED_SHIPPING_LINES_SQL = f"""transform(d.shipping_lines, sl -> named_struct(
 TAX_RATES_SQL = f"transform(d.tax_lines, tl -> try_cast(tl.rate AS {RATE_SQL}))"
 
 
-def read_documents(raw: DataFrame) -> DataFrame:
-    """Each delivery with its document parsed as ``d``, not yet checked or typed.
+def read_documents(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Each delivery with its document parsed as ``d``, not yet checked or typed, and the columns in ``keep``.
 
     The text is parsed as the only element of an array, which leaves no room
     for anything before or after one complete object; ``d`` is NULL otherwise.
@@ -168,15 +169,16 @@ def read_documents(raw: DataFrame) -> DataFrame:
     """
     documents = F.from_json(F.concat(F.lit("["), "raw_json", F.lit("]")), ArrayType(DOCUMENT_SCHEMA), JSON_OPTIONS)
     return raw.select(
+        *keep,
         "order_id",
         "synced_at",
         "customer_id",
         F.col("raw_json").isNull().alias("_missing"),
         F.explode(F.array(documents)).alias("_documents"),
-    ).select("order_id", "synced_at", "customer_id", "_missing", F.expr("IF(size(_documents) = 1, _documents[0], NULL)").alias("d"))
+    ).select(*keep, "order_id", "synced_at", "customer_id", "_missing", F.expr("IF(size(_documents) = 1, _documents[0], NULL)").alias("d"))
 
 
-def type_documents(documents: DataFrame) -> DataFrame:
+def type_documents(documents: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Checks and types parsed documents: ``reason`` plus the typed order columns.
 
     ``reason`` is NULL for a readable delivery, else the first failing check of
@@ -184,6 +186,7 @@ def type_documents(documents: DataFrame) -> DataFrame:
     """
     d = F.col("d")
     return documents.select(
+        *keep,
         "order_id",
         "synced_at",
         "customer_id",
@@ -208,9 +211,9 @@ def type_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def parse_deliveries(raw: DataFrame) -> DataFrame:
-    """Parse, check and type every delivery of ``json_orders`` (typed columns plus ``reason``)."""
-    return type_documents(read_documents(raw))
+def parse_deliveries(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Parse, check and type every delivery of ``json_orders``: typed columns, ``reason`` and those in ``keep``."""
+    return type_documents(read_documents(raw, keep), keep)
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:

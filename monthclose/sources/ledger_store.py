@@ -20,6 +20,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from monthclose.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA
 
@@ -47,6 +48,27 @@ def write_ledger_months(ledger: DataFrame, root: str) -> None:
     )
 
 
+def stored_months(spark: SparkSession, root: str) -> list[str]:
+    """The months that have rows in the store, which may not exist yet."""
+    try:
+        rows = read_ledger(spark, root).select(PARTITION).distinct().collect()
+    except AnalysisException:
+        return []
+    return sorted(row[PARTITION] for row in rows)
+
+
+def close_months(ledger: DataFrame, root: str, months: Iterable[str]) -> None:
+    """Make the store hold exactly ``ledger`` for ``months``; other stored months stay as they are.
+
+    ``ledger`` must not read the store. A month without rows is cleared.
+    """
+    months = set(months)
+    write_ledger_months(ledger.where(F.col(PARTITION).isin(sorted(months))), root)
+    present = {row[PARTITION] for row in ledger.select(PARTITION).distinct().collect()}
+    for month in sorted(months.intersection(stored_months(ledger.sparkSession, root)) - present):
+        write_ledger_month(ledger, root, month)
+
+
 def replace_ledger(ledger: DataFrame, root: str) -> None:
     """Replace the whole store with ``ledger``, one partition per month."""
     (
