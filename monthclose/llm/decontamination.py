@@ -4,7 +4,7 @@ Texts become hashes of short word sequences, and of every few neighbouring
 hashes only the least is kept as a fingerprint. Two texts that share a passage
 of the looked-for length always keep the same fingerprint within it, so an
 equality join of the kept ones finds every such passage. Each hit is then
-extended to both sides with the hashes around it. All steps are DataFrame and
+extended to both sides by comparing the words around it. All steps are DataFrame and
 SQL expressions, and each document is read once.
 """
 
@@ -22,6 +22,7 @@ SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).is
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: A gram is a hash's upper 33 bits and, below them, the position it starts at.
 POSITION_BITS = 31
+MARK = "struct<gram: bigint, at: int, around: array<string>>"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -63,35 +64,32 @@ def grams(words: Column, span: int) -> Column:
 
 
 def fingerprints(words: Column, span: int) -> Column:
-    """The kept grams, each in the middle of the grams around it; null stands for what lies outside the text.
+    """The kept grams, each with its place and the words around it; null stands for what lies outside the text.
 
     Any passage of ``span`` words has at least one kept gram, and equal passages the same.
     """
-    window = span - gram_length(span) + 1
+    gram, window = gram_length(span), span - gram_length(span) + 1
+    position = lambda kept: kept.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
 
-    def around(held: Column) -> Column:
-        edge = F.array_repeat(F.lit(None).cast("bigint"), window - 1)
-        least = F.array_distinct(over_windows(held, window, F.least))
-        position = lambda gram: gram.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
-        return let(F.concat(edge, held, edge), lambda padded: F.transform(least, lambda gram: F.slice(padded, position(gram) + 1, 2 * window - 1)))
+    def mark(kept: Column, padded: Column) -> Column:
+        around = F.slice(padded, position(kept) + 1, 2 * window + gram - 2)
+        return F.struct(F.shiftright(kept, POSITION_BITS).alias("gram"), position(kept).alias("at"), around.alias("around"))
 
-    return F.when(F.size(words) >= span, let(grams(words, span), around)).otherwise(
-        F.expr("CAST(array() AS array<array<bigint>>)")
-    )
+    edge = F.array_repeat(F.lit(None).cast("string"), window - 1)
+    least = F.array_distinct(over_windows(grams(words, span), window, F.least))
+    marks = let(F.concat(edge, words, edge), lambda padded: F.transform(least, lambda kept: mark(kept, padded)))
+    return F.when(F.size(words) >= span, marks).otherwise(F.expr(f"CAST(array() AS array<{MARK}>)"))
 
 
 def shared_starts(here: Column, there: Column, span: int) -> Column:
-    """Offsets from a common fingerprint at which a passage of ``span`` words begins in both texts."""
-    gram, window = gram_length(span), span - gram_length(span) + 1
-    same = lambda at: F.shiftright(F.get(here, F.lit(at)), POSITION_BITS) == F.shiftright(F.get(there, F.lit(at)), POSITION_BITS)
-    parts = sorted({*range(0, span - gram, gram), span - gram})
-    starts = []
-    for at in range(window):
-        equal = same(at + parts[0])
-        for part in parts[1:]:
-            equal = equal & same(at + part)
-        starts.append(F.when(equal, F.lit(at - window + 1)))
-    return F.array_compact(F.array(*starts))
+    """Offsets from a common fingerprint at which ``span`` equal words begin in both texts."""
+    window = span - gram_length(span) + 1
+
+    def start(at: int) -> Column:
+        within = F.get(here, F.lit(at)).isNotNull() & F.get(here, F.lit(at + span - 1)).isNotNull()
+        return F.when(within & (F.slice(here, at + 1, span) == F.slice(there, at + 1, span)), F.lit(at - window + 1))
+
+    return F.array_compact(F.array(*map(start, range(window))))
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, span: int = 10) -> DataFrame:
@@ -102,7 +100,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, span: int = 1
     item and place (``start`` counts words from 0, ``length`` words), and for
     every document a row without item, so that each has its ``n_words``. Rows
     that share a ``doc_id`` count as one document, of the longest one's length.
-    Equality is that of several overlapping 33-bit hashes for each passage.
+    Hashes only find candidates; a passage counts if all its words are equal.
     """
     items = staged(
         benchmark.select("item_id", F.explode(F.array(words_of(F.col("text")))).alias("words"))
@@ -115,17 +113,13 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, span: int = 1
 
     def marked(length: int) -> Column:
         kept = fingerprints(F.col("words"), length)
-        return F.transform(kept, lambda here: F.struct(F.lit(length).alias("length"), here.alias("here")))
+        return F.transform(kept, lambda mark: F.struct(F.lit(length).alias("length"), mark["gram"], mark["at"], mark["around"].alias("here")))
 
-    no_mark = F.struct(F.lit(0).alias("length"), F.lit(None).cast("array<bigint>").alias("here"))
-    marks = F.concat(F.array(no_mark), *map(marked, lengths))
-    centre = lambda side: F.shiftright(F.element_at(side, ((F.size(side) + 1) / 2).cast("int")), POSITION_BITS)
-    found = texts.select("doc_id", F.size("words").alias("n_words"), F.inline(marks)).withColumn("gram", centre(F.col("here")))
+    no_mark = F.expr("named_struct('length', 0, 'gram', CAST(NULL AS bigint), 'at', CAST(NULL AS int), 'here', CAST(NULL AS array<string>))")
+    found = texts.select("doc_id", F.size("words").alias("n_words"), F.inline(F.concat(F.array(no_mark), *map(marked, lengths))))
     sought = None
     for length in lengths:
-        some = items.where(F.col("length") == length).select(
-            "item_id", "length", F.explode(fingerprints(F.col("words"), length)).alias("there")
-        )
+        some = items.where(F.col("length") == length).select("item_id", "length", F.inline(fingerprints(F.col("words"), length)))
         sought = some if sought is None else sought.unionAll(some)
     nowhere = F.expr("CAST(array() AS array<int>)")
     if sought is None:
@@ -133,11 +127,10 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, span: int = 1
     starts = nowhere
     for length in lengths:
         starts = F.when(F.col("length") == length, shared_starts(F.col("here"), F.col("there"), length)).otherwise(starts)
-    position = F.element_at("here", ((F.size("here") + 1) / 2).cast("int")).bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
     return (
-        found.join(sought.withColumn("gram", centre(F.col("there"))), ["length", "gram"], "left")
+        found.join(sought.select("item_id", "length", "gram", F.col("around").alias("there")), ["length", "gram"], "left")
         .where("there IS NOT NULL OR length = 0")
-        .select("doc_id", "n_words", "item_id", "length", position.cast("int").alias("at"), F.explode_outer(starts).alias("offset"))
+        .select("doc_id", "n_words", "item_id", "length", "at", F.explode_outer(starts).alias("offset"))
         .where("offset IS NOT NULL OR length = 0")
         .groupBy("doc_id", "item_id", (F.col("at") + F.col("offset")).alias("start"), "length")
         .agg(F.max("n_words").alias("n_words"))

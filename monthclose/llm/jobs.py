@@ -90,7 +90,7 @@ def find_benchmark_passages(spark: SparkSession, data_folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_folder: str) -> DataFrame:
     """Quality counts of every document, and whether it is kept."""
     documents = read_table(spark, data_folder, "documents")
-    counted = staged(quality.with_counts(documents).select("doc_id", "lang", "source", "quality"), "quality-counts")
+    counted = staged(quality.counted(documents).select("document.doc_id", "lang", "source", "quality"), "quality-counts")
     counts = [f"quality.{name}" for name in quality.COUNTS[:5]]
     return quality.judged(counted, quality.quality_limits(counted)).select("doc_id", *counts, "base_failed", "kept")
 

@@ -3,10 +3,9 @@
 Each text gets a few shares, such as that of symbols or of repeated words. How
 high a share may be is not fixed: it is read from quantile sketches of each
 language and source, so that a source of tables or of poems is measured against
-its own kind. A text of a rare source is measured against its whole language, and
-one of a rare language against all texts, for a few texts would set their own
-limits. Sketches of parts of the data merge, so Spark builds them in
-parallel, and one group with a third of all rows is no obstacle.
+its own kind. The sketches merge, so each text is counted in one of them only,
+and those of languages and of all texts are made of them. The fewer texts a source
+has, the more its language counts beside it, and all texts beside a language.
 """
 
 from __future__ import annotations
@@ -24,18 +23,18 @@ from monthclose.llm.staging import staged
 
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks"]
-#: The shares that have limits, and the least room each leaves above the upper quartile.
+#: The shares that have limits, as part and whole. One is added to both, so that texts without the part differ too.
 SHARES = {
-    "symbol_share": ("try_divide(quality.n_symbols, quality.word_chars)", 0.02),
-    "dup_line_share": ("try_divide(quality.n_dup_lines, quality.n_lines)", 0.35),
-    "repeat_share": ("try_divide(quality.n_repeat_words, quality.n_words)", 0.25),
-    "upper_share": ("try_divide(quality.n_upper, quality.word_chars)", 0.15),
-    "mark_share": ("try_divide(quality.n_marks, quality.word_chars)", 0.1),
+    "symbol_share": ("n_symbols", "word_chars"),
+    "dup_line_share": ("n_dup_lines", "n_lines"),
+    "repeat_share": ("n_repeat_words", "n_words"),
+    "upper_share": ("n_upper", "word_chars"),
+    "mark_share": ("n_marks", "word_chars"),
 }
-#: Quartile distances above the upper quartile, and the sketches' accuracy (rank error 1 in 2,000).
-SPREADS, ACCURACY = 4, 2_000
-#: Texts with words that a group needs for limits of its own; junk only moves its upper quartile from a quarter of them on.
-LEAST_TEXTS = 30
+#: Quartile distances that a limit lies above the upper quartile, all on a logarithmic scale.
+SPREADS = 2.5
+#: How many texts the wider group counts for beside a group's own texts.
+PRIOR_TEXTS = 100
 #: Byte classes: 1 white space, 2 symbols, 3 capital letters, 4 other marks, 5 inner bytes of a character.
 BYTE_CLASS = np.zeros(256, np.uint8)
 BYTE_CLASS[[*b"\t\n\v\f\r "]] = 1
@@ -79,55 +78,62 @@ def counts_of(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(column) for column in table.T], COUNTS)
 
 
-def with_counts(documents: DataFrame) -> DataFrame:
-    """Add the struct column ``quality`` with the values of ``COUNTS`` for ``text``."""
-    return documents.withColumn("quality", counts_of("text"))
+def counted(documents: DataFrame) -> DataFrame:
+    """``lang``, ``source``, the struct ``quality`` with the values of ``COUNTS``, and the whole row as ``document``."""
+    return documents.select("lang", "source", counts_of("text").alias("quality"), F.struct("*").alias("document"))
 
 
-def quality_limits(counted: DataFrame) -> DataFrame:
-    """The highest share each language and source allows, one row per pair.
+def log_share(name: str) -> Column:
+    part, whole = SHARES[name]
+    return F.ln((F.col(f"quality.{part}") + 1) / (F.col(f"quality.{whole}") + 1))
 
-    A limit lies above the group's upper quartile by ``SPREADS`` times the
-    distance of the quartiles, and by the share's least room at any rate. The
-    group is the pair if it has ``LEAST_TEXTS``, else its language if that has
-    as many, else all rows. Both tables are written, so that the quartiles are
-    computed once and Spark knows the result's size when it joins it.
+
+def quality_limits(counts: DataFrame) -> DataFrame:
+    """The highest logarithm of each share that a language and source allows, one row per pair.
+
+    A limit lies ``SPREADS`` quartile distances above the upper quartile. The
+    quartiles of a pair with n texts count n times, those of its language
+    ``PRIOR_TEXTS`` times, and so on from languages to all texts, so one text more
+    never moves a limit far. Null languages and sources are groups like any
+    other. Texts without words have no say.
     """
-    quartiles = counted.groupingSets([["lang", "source"], ["lang"], []], "lang", "source").agg(
-        F.grouping_id().alias("level"),
-        F.count_if(F.col("quality.n_words") > 0).alias("n_texts"),
-        *(F.percentile_approx(F.expr(share), [0.25, 0.75], ACCURACY).alias(name) for name, (share, _) in SHARES.items()),
-    )
-    limits = [
-        (F.col(name)[1] + F.greatest(F.lit(room), SPREADS * (F.col(name)[1] - F.col(name)[0]))).alias(name)
-        for name, (_, room) in SHARES.items()
-    ]
-    groups = staged(quartiles.select("level", "lang", "source", "n_texts", F.struct(*limits).alias("limits")), "quality-groups")
-    own = F.when(F.col("n_texts") >= LEAST_TEXTS, F.col("limits"))
-    pairs = groups.where("level = 0").select("lang", "source", own.alias("of_pair"))
-    languages = groups.where("level = 1").select(F.col("lang").alias("of_lang"), own.alias("of_language"))
-    everything = groups.where("level = 3").select(F.col("limits").alias("of_all"))
-    return staged(
-        pairs.join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("of_lang")))
-        .crossJoin(F.broadcast(everything))
-        .select("lang", "source", F.coalesce("of_pair", "of_language", "of_all").alias("limits")),
-        "quality-limits",
+    names = list(SHARES)
+    sketches = counts.where("quality.n_words > 0").groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(log_share(name)).alias(name) for name in names)
     )
+    sketches = staged(sketches, "quality-sketches")
+
+    def quartiles(groups: DataFrame, *by: str) -> DataFrame:
+        found = [F.kll_sketch_get_quantile_double(name, F.lit([0.25, 0.75])) for name in names]
+        return groups.select(*by, "n", F.array(*found).alias("own"))
+
+    def merged(*by: str) -> DataFrame:
+        return quartiles(sketches.groupBy(*by).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in names)), *by)
+
+    def beside(wider: Column) -> Column:
+        blend = lambda own, other: (own * F.col("n") + other * PRIOR_TEXTS) / (F.col("n") + PRIOR_TEXTS)
+        return F.zip_with("own", wider, lambda own, other: F.zip_with(own, other, blend))
+
+    everything = merged().select(F.col("own").alias("of_all"))
+    languages = merged("lang").crossJoin(F.broadcast(everything)).select(F.col("lang").alias("of_lang"), beside(F.col("of_all")).alias("of_language"))
+    pairs = quartiles(sketches, "lang", "source").join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
+    limit = lambda both: both[1] + SPREADS * (both[1] - both[0])
+    return staged(pairs.select("lang", "source", F.transform(beside(F.col("of_language")), limit).alias("limits")), "quality-limits")
 
 
-def judged(counted: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to rows that have ``lang``, ``source`` and ``quality``.
+def judged(counts: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to the rows of ``counted``.
 
     A text fails the base rules if it has fewer than 50 words or if more than
     half of its words stand in three-word windows that occur twice or more. It
     is kept if it passes them and none of its shares is over the limit for its
-    language and source. Null languages and sources are groups like any other.
-    Null and empty texts have no words, so they fail.
+    language and source. Null and empty texts have no words, so they fail.
+    Repeated rows are judged alike.
     """
     groups = limits.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "limits")
-    fits = [F.coalesce(F.expr(share) <= F.col(f"limits.{name}"), F.lit(True)) for name, (share, _) in SHARES.items()]
+    fits = [F.coalesce(log_share(name) <= F.col("limits")[i], F.lit(True)) for i, name in enumerate(SHARES)]
     return (
-        counted.join(groups, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
+        counts.join(groups, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
         .withColumn("base_failed", F.expr("quality.n_words < 50 OR 100 * quality.n_repeat_words > 50 * quality.n_words"))
         .withColumn("kept", ~F.col("base_failed") & reduce(Column.__and__, fits))
         .drop("of_lang", "of_source", "limits")
@@ -135,7 +141,6 @@ def judged(counted: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` (``text``, ``lang``, ``source`` and more) that are kept, with their columns."""
-    counted = with_counts(documents)
-    limits = quality_limits(counted.select("lang", "source", "quality"))
-    return judged(counted, limits).where("kept").select(*(F.col(f"`{name}`") for name in documents.columns))
+    """The rows of ``documents`` (``text``, ``lang``, ``source`` and any others) that are kept, as they were."""
+    counts = counted(documents)
+    return judged(counts, quality_limits(counts.drop("document"))).where("kept").select("document.*")
