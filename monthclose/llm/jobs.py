@@ -113,7 +113,7 @@ def scan_secrets(spark: SparkSession, data_folder: str) -> DataFrame:
 
     base = F.filter("secrets", lambda s: s["kind"] < len(secret_scan.FORMS))
     return found.select(
-        "doc_id",
+        "document.doc_id",
         *(number(i).alias(f"n_{form[0]}") for i, form in enumerate(secret_scan.FORMS)),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),

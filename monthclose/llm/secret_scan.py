@@ -11,6 +11,7 @@ long path or name as well. All steps are Spark SQL expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,7 +32,35 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Shorter random parts of a long string can be abbreviations.
 LEAST_LENGTH, LEAST_PART = 12, 10
 LONG_STRING = f"[{ALPHABET}]{{{LEAST_LENGTH},}}"
+#: Any known form with its least length, to blank them out.
+KNOWN = "|".join([ASSIGNED.replace("=-]+)", "=-]{8,})"), "AKIA[A-Z0-9]{12,}", "[0-9a-f]{32,}"])
 SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
+#: Elements and characters that are walked at a time, so that the work grows with the text and not with its square.
+STEP = 512
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, start: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``start`` combined with the values before each place, and at last with all of them.
+
+    ``combine`` must be associative.
+    """
+
+    def along(some: Column, first: Column) -> Column:
+        return F.aggregate(some, F.array(first), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
+
+    steps = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / STEP).cast("int")), lambda i: along(F.slice(values, i * STEP + 1, STEP), start))
+
+    def joined(parts: Column) -> Column:
+        before = along(F.transform(parts, lambda part: F.element_at(part, -1)), start)
+        shifted = F.zip_with(parts, F.slice(before, 1, F.size(parts)), lambda part, x: F.transform(F.slice(part, 1, F.size(part) - 1), lambda y: combine(x, y)))
+        return F.array_append(F.flatten(shifted), F.element_at(before, -1))
+
+    return let(steps, joined)
 
 
 def pattern_spans(text: Column, kind: str, pattern: str, group: int, least: int, hints: list[str]) -> Column:
@@ -40,27 +69,25 @@ def pattern_spans(text: Column, kind: str, pattern: str, group: int, least: int,
     Positions are code points from 0, the end exclusive. The text between the
     matches, which ``split`` gives, tells where each match lies.
     """
-    parts = F.arrays_zip(
-        F.split(text, pattern),
+    matches = F.zip_with(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
+        lambda whole, value: F.struct(F.length(whole).alias("length"), value.alias("value")),
     )
-    none = F.expr(f"CAST(array() AS {SPANS})")
+    between = F.transform(F.split(text, pattern), F.length)
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["0"])
-        end = start + F.coalesce(F.length(part["1"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), part["2"].alias("value")
-        )
-        long_enough = F.length(part["2"]) >= least
-        spans = F.when(long_enough, F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def spans(found: Column) -> Column:
+        lengths = F.zip_with(found["between"], found["matches"], lambda gap, match: gap + F.coalesce(match["length"], F.lit(0)))
+
+        def span(match: Column, end: Column) -> Column:
+            return F.struct((end - match["length"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), match["value"].alias("value"))
+
+        ends = F.slice(running(lengths, F.lit(0), lambda a, b: a + b), F.lit(2), F.size(found["matches"]))
+        return F.filter(F.zip_with(found["matches"], ends, span), lambda found: F.length(found["value"]) >= least)
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    found = F.aggregate(parts, start, add, lambda state: state["spans"])
     possible = [F.contains(F.lower(text), F.lit(hint)) for hint in hints] or [F.regexp_like(text, F.lit(pattern))]
-    return F.when(reduce(Column.__or__, possible), found).otherwise(none)
+    found = let(F.struct(matches.alias("matches"), between.alias("between")), spans)
+    return F.when(reduce(Column.__or__, possible), found).otherwise(F.expr(f"CAST(array() AS {SPANS})"))
 
 
 @dataclass
@@ -71,14 +98,14 @@ class RandomnessModel:
     least_ratio: float
 
     def ratio(self, string: Column) -> Column:
-        def index(at: Column) -> Column:
-            return F.instr(F.lit(ALPHABET), F.substring(string, at, F.lit(1))) - 1
+        """The sum over all pairs of neighbouring characters."""
+        places = F.transform(F.split(string, ""), lambda character: F.instr(F.lit(ALPHABET), character) - 1)
 
-        def add(total: Column, at: Column) -> Column:
-            return total + F.get(F.lit(self.ratios), index(at) * len(ALPHABET) + index(at + 1))
+        def total(at: Column) -> Column:
+            pairs = F.zip_with(F.slice(at, 1, F.greatest(F.size(at) - 1, F.lit(0))), F.slice(at, 2, F.size(at)), lambda a, b: a * len(ALPHABET) + b)
+            return F.aggregate(pairs, F.lit(0.0), lambda ratio, pair: ratio + F.coalesce(F.get(F.lit(self.ratios), pair), F.lit(0.0)))
 
-        pairs = F.when(F.length(string) > 1, F.sequence(F.lit(1), F.length(string) - 1)).otherwise(F.expr("CAST(array() AS array<int>)"))
-        return F.aggregate(pairs, F.lit(0.0), add)
+        return let(places, total)
 
     def random_parts(self, span: Column) -> Column:
         """Spans of the random parts of a long string's span.
@@ -175,15 +202,16 @@ def labelled_strings(documents: DataFrame, max_documents: int = 20_000) -> DataF
     """Samples for ``train`` out of about ``max_documents`` documents, chosen by a hash of ``doc_id``.
 
     The random strings are the values of known secret forms and, as these may be
-    few or all of one kind, digests of the texts. The ordinary ones are up to 100
-    words of each text in the ``SHAPES`` of names, constants, parts of paths,
+    few or all of one kind, digests of the texts. The ordinary ones are one in eight
+    words of each text, chosen by a hash, in the ``SHAPES`` of names, constants, parts of paths,
     versions and numbers, which texts without code lack.
     """
     every = max(1, math.ceil(documents.count() / max_documents))
     texts = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
     known = F.concat(*(pattern_spans(F.col("text"), *form) for form in FORMS))
     digests = F.expr("array(base64(unhex(sha2(text, 256))), sha2(text, 224))")
-    words = F.slice(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]{2,}\b"), F.lit(0)), 1, 100)
+    words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]{2,}\b"), F.lit(0))
+    words = F.filter(words, lambda word, at: F.pmod(F.xxhash64(word, at), F.lit(8)) == 0)
     shapes = " ".join(f"WHEN {i} THEN {shape}" for i, shape in enumerate(SHAPES))
     ordinary = (
         texts.select(words.alias("words"))
@@ -199,50 +227,54 @@ def labelled_strings(documents: DataFrame, max_documents: int = 20_000) -> DataF
 
 
 def with_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
-    """Add ``secrets``: all secrets of ``text`` as an array of ``struct<start, kind, end, value>``, by start and kind.
+    """Each row as the struct ``document``, with all ``secrets`` of its ``text`` by start and kind.
 
-    ``kind`` is an index into ``KINDS``. Positions are code points from 0, the
-    end exclusive. Random strings are looked for in what known forms leave of
-    the text. Null and empty texts have no secrets.
+    ``secrets`` is an array of ``struct<start, kind, end, value>``. ``kind`` is an
+    index into ``KINDS``. Positions are code points from 0, the end exclusive.
+    Random strings are looked for in what known forms leave of the text. Null
+    and empty texts have no secrets, and repeated rows the same ones.
     """
-    text = F.coalesce("text", F.lit(""))
+    # Numbered names, so that no column of the documents meets a working column.
+    numbered = {f"column_{i}": name for i, name in enumerate(documents.columns)}
+    kept = list(numbered)
+    text = F.coalesce(kept[documents.columns.index("text")], F.lit(""))
     known = F.concat(*(pattern_spans(text, *form) for form in FORMS))
-
-    def blank(rest: Column, span: Column) -> Column:
-        length = span["end"] - span["start"]
-        return F.overlay(rest, F.repeat(F.lit(" "), length), span["start"] + 1, length)
-
+    blanks = F.transform(F.regexp_extract_all(text, F.lit(KNOWN), F.lit(0)), lambda form: F.repeat(F.lit(" "), F.length(form)))
+    pieces = F.zip_with(F.split(text, KNOWN), blanks, lambda clear, blank: F.concat(clear, F.coalesce(blank, F.lit(""))))
+    rest = F.when(F.size("known") > 0, F.array_join(pieces, "")).otherwise(text)
     long = pattern_spans(F.col("rest"), RANDOM, LONG_STRING, 0, LEAST_LENGTH, [])
-    columns = [f"`{name}`" for name in documents.columns]
+    found = F.array_sort(F.concat("known", F.flatten(F.transform("long", model.random_parts))))
     # Generators of one row, so that the spans are computed once however often they are used.
     return (
-        documents.select("*", F.explode(F.array(known)).alias("known"))
-        .select(*columns, "known", F.explode(F.array(F.aggregate("known", text, blank))).alias("rest"))
-        .select(*columns, "known", F.explode(F.array(long)).alias("long"))
-        .select(
-            *columns,
-            F.explode(F.array(F.array_sort(F.concat("known", F.flatten(F.transform("long", model.random_parts)))))).alias("secrets"),
-        )
+        documents.toDF(*kept)
+        .select(*kept, F.explode(F.array(known)).alias("known"))
+        .select(*kept, "known", F.explode(F.array(rest)).alias("rest"))
+        .select(*kept, "known", F.explode(F.array(long)).alias("long"))
+        .select(*kept, F.explode(F.array(found)).alias("secrets"))
+        .select(F.struct(*(F.col(column).alias(name) for column, name in numbered.items())).alias("document"), "secrets")
     )
 
 
 def masked(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
     """The text with every secret replaced by ``mask``; overlapping ones become one."""
-    spans = F.aggregate(
-        secrets,
-        F.expr("CAST(array() AS array<struct<start: int, end: int>>)"),
-        lambda merged, span: F.when(
-            (F.size(merged) > 0) & (span["start"] < F.element_at(merged, -1)["end"]),
-            F.array_append(
-                F.slice(merged, 1, F.size(merged) - 1),
-                F.struct(
-                    F.element_at(merged, -1)["start"].alias("start"),
-                    F.greatest(F.element_at(merged, -1)["end"], span["end"]).alias("end"),
-                ),
-            ),
-        ).otherwise(F.array_append(merged, F.struct(span["start"].alias("start"), span["end"].alias("end")))),
-    )
-    ends = F.concat(F.array(F.lit(0)), spans["end"])
-    starts = F.array_append(spans["start"], F.length(text))
-    clear = F.zip_with(ends, starts, lambda end, start: F.substring(text, end + 1, start - end))
-    return F.when(F.size(secrets) > 0, F.array_join(clear, mask)).otherwise(text)
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{STEP}}}"), F.lit(0))
+
+    def cut(parts: Column, start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end``, out of parts of ``STEP`` characters."""
+        first, last = F.floor(start / STEP).cast("int"), F.floor((end - 1) / STEP).cast("int")
+
+        def piece(i: Column) -> Column:
+            left = F.greatest(start - i * STEP, F.lit(0))
+            return F.substring(F.get(parts, i), left + 1, F.least(end - i * STEP, F.lit(STEP)) - left)
+
+        return F.when(end > start, F.array_join(F.transform(F.sequence(first, last), piece), "")).otherwise("")
+
+    def clear(both: Column) -> Column:
+        ends = running(both["secrets"]["end"], F.lit(0), F.greatest)
+        starts = F.array_append(both["secrets"]["start"], F.length(text))
+        gaps = F.zip_with(ends, starts, lambda end, start: F.struct(end.alias("start"), start.alias("end")))
+        # A secret that begins before an earlier one has ended leaves no gap and adds no mask.
+        apart = F.filter(gaps, lambda gap, i: (gap["end"] >= gap["start"]) | (i == 0) | (i == F.size(gaps) - 1))
+        return F.array_join(F.transform(apart, lambda gap: cut(both["parts"], gap["start"], gap["end"])), mask)
+
+    return F.when(F.size(secrets) > 0, let(F.struct(secrets.alias("secrets"), parts.alias("parts")), clear)).otherwise(text)
