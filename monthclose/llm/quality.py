@@ -10,6 +10,7 @@ has, the more its language counts beside it, and all texts beside a language.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from functools import reduce
 
@@ -33,6 +34,8 @@ SHARES = {
 }
 #: Quartile distances that a limit lies above the upper quartile, all on a logarithmic scale.
 SPREADS = 2.5
+#: A limit is at least this multiple of the group's upper quartile, lest trifles count where all texts are alike.
+LEAST_FACTOR = 2.0
 #: How many texts the wider group counts for beside a group's own texts.
 PRIOR_TEXTS = 100
 #: Byte classes: 1 white space, 2 symbols, 3 capital letters, 4 other marks, 5 inner bytes of a character.
@@ -91,7 +94,8 @@ def log_share(name: str) -> Column:
 def quality_limits(counts: DataFrame) -> DataFrame:
     """The highest logarithm of each share that a language and source allows, one row per pair.
 
-    A limit lies ``SPREADS`` quartile distances above the upper quartile. The
+    A limit lies ``SPREADS`` quartile distances above the upper quartile, and at
+    ``LEAST_FACTOR`` times that quartile at least. The
     quartiles of a pair with n texts count n times, those of its language
     ``PRIOR_TEXTS`` times, and so on from languages to all texts, so one text more
     never moves a limit far. Null languages and sources are groups like any
@@ -108,7 +112,8 @@ def quality_limits(counts: DataFrame) -> DataFrame:
         return groups.select(*by, "n", F.array(*found).alias("own"))
 
     def merged(*by: str) -> DataFrame:
-        return quartiles(sketches.groupBy(*by).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in names)), *by)
+        # A constant groups all rows, and none of an empty table.
+        return quartiles(sketches.groupBy(*by, F.lit("all")).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in names)), *by)
 
     def beside(wider: Column) -> Column:
         blend = lambda own, other: (own * F.col("n") + other * PRIOR_TEXTS) / (F.col("n") + PRIOR_TEXTS)
@@ -117,7 +122,7 @@ def quality_limits(counts: DataFrame) -> DataFrame:
     everything = merged().select(F.col("own").alias("of_all"))
     languages = merged("lang").crossJoin(F.broadcast(everything)).select(F.col("lang").alias("of_lang"), beside(F.col("of_all")).alias("of_language"))
     pairs = quartiles(sketches, "lang", "source").join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
-    limit = lambda both: both[1] + SPREADS * (both[1] - both[0])
+    limit = lambda both: both[1] + F.greatest(SPREADS * (both[1] - both[0]), F.lit(math.log(LEAST_FACTOR)))
     return staged(pairs.select("lang", "source", F.transform(beside(F.col("of_language")), limit).alias("limits")), "quality-limits")
 
 
