@@ -18,6 +18,10 @@ from monthclose.llm.staging import staged, use_short_batches
 from monthclose.sources.tables import read_table
 
 
+#: Rows that a Python worker gets at a time. It bounds the worker's memory, whatever the texts' lengths.
+ROWS_PER_BATCH = 200
+
+
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """Each row as the struct ``row``, its ``text``, and as ``doc_id`` a key of its own that sorts by the row's id.
 
@@ -38,13 +42,13 @@ def without(keyed: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    use_short_batches(spark)
+    use_short_batches(spark, ROWS_PER_BATCH)
     return quality.good_documents(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the least id."""
-    use_short_batches(spark)
+    use_short_batches(spark, ROWS_PER_BATCH)
     keyed = with_row_keys(docs)
     groups = simhash.near_duplicates(keyed, shingle=3, max_distance=3)
     return without(keyed, groups.where("doc_id <> component_id"), "near-duplicates")
@@ -68,7 +72,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its very text."""
-    use_short_batches(spark)
+    use_short_batches(spark, ROWS_PER_BATCH)
     encode, decode = byte_bpe.byte_bpe(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
     encoded = docs.select("doc_id", "lang", "source", "text", encode("text").alias("ids"))
     lossless = decode("ids") == F.coalesce("text", F.lit("")).cast("binary")
