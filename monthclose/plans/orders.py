@@ -17,7 +17,7 @@ from monthclose.functions.money import TOTAL
 from monthclose.operators import orders as ops
 from monthclose.operators.preview import preview, preview_month
 from monthclose.session import new_run_dir
-from monthclose.sources.feed import current_orders, parse_deliveries
+from monthclose.sources.feed import current_orders, latest_versions, parse_deliveries
 from monthclose.sources.tables import read_table
 
 TARGET_MONTH = "202509"
@@ -61,16 +61,6 @@ def parse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """One row per order: its latest delivery, with version and delivery counts."""
-    current = raw.groupBy("order_id").agg(
-        F.max_by(F.struct("synced_at", "raw_json", "customer_id"), "synced_at").alias("c"),
-        F.count_distinct("synced_at").cast("int").alias("versions"),
-        F.count(F.lit(1)).cast("int").alias("deliveries"),
-    )
-    return current.select("order_id", "c.synced_at", "c.raw_json", "c.customer_id", "versions", "deliveries")
-
-
 def orders_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered versions into a current-orders table keyed by ``order_id``."""
     path = os.path.join(new_run_dir(spark, "current_orders"), "current_orders")

@@ -226,6 +226,18 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
+def latest_versions(deliveries: DataFrame) -> DataFrame:
+    """One row per order: its latest delivery, with version and delivery counts.
+
+    The counts need no documents, so only the latest ones are shuffled.
+    """
+    counts = deliveries.groupBy("order_id").agg(
+        F.count_distinct("synced_at").cast("int").alias("versions"), F.count("*").cast("int").alias("deliveries")
+    )
+    latest = latest_deliveries(deliveries.select("order_id", "synced_at", "raw_json", "customer_id"))
+    return latest.join(counts, "order_id").select("order_id", "synced_at", "raw_json", "customer_id", "versions", "deliveries")
+
+
 def current_orders(raw: DataFrame) -> DataFrame:
     """Typed current orders whose latest delivery is readable (no ``reason`` column).
 

@@ -1,23 +1,10 @@
 """Incremental ingestion of the order feed with Structured Streaming.
 
-The feed is read as a file stream. Each micro-batch is merged into a
-*current-orders table*: one row per order holding its latest delivery, its
-number of distinct versions and its number of deliveries; the distinct
-``(order_id, synced_at)`` pairs live in a versions table bucketed alike. Without a
-transactional table format the merge is copy-on-write by hash bucket of
-``order_id``:
-
-* only the buckets a batch touches are rewritten;
-* a batch writes its buckets under ``data/batch=<id>`` and then a manifest
-  entry under ``manifest/batch=<id>``; readers take, per bucket, the newest
-  version listed in the manifest;
-* a batch reads only versions older than itself, so when Spark replays a batch
-  after a failure or restart it rewrites exactly the same directories, and
-  every delivery is applied once.
-
-Each batch also records its changed orders (old and new winner) under
-``changes/batch=<id>``; the running totals and the ledger refresh are derived
-from those changes.
+The feed is read as a file stream, and each micro-batch is appended to the
+tables it feeds: its rows go to a folder named by the batch's id. A batch thus
+writes its own rows only, and one that Spark repeats after a stop writes the
+same folder again, so every delivery counts once. Which delivery of an order is
+the latest is decided when a table is read.
 """
 
 from __future__ import annotations
@@ -27,224 +14,55 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 from pyspark.sql.utils import AnalysisException
 
-RAW_SCHEMA = StructType(
-    [
-        StructField("order_id", LongType()),
-        StructField("raw_json", StringType()),
-        StructField("customer_id", LongType()),
-        StructField("synced_at", TimestampType()),
-    ]
-)
-TABLE_SCHEMA = StructType(
-    [
-        StructField("order_id", LongType()),
-        StructField("synced_at", TimestampType()),
-        StructField("raw_json", StringType()),
-        StructField("customer_id", LongType()),
-        StructField("versions", LongType()),
-        StructField("deliveries", LongType()),
-        StructField("bucket", IntegerType()),
-    ]
-)
-VERSION_SCHEMA = StructType(
-    [StructField("order_id", LongType()), StructField("synced_at", TimestampType()), StructField("bucket", IntegerType())]
-)
-MANIFEST_SCHEMA = StructType([StructField("bucket", IntegerType()), StructField("version", LongType())])
-CHANGE_SCHEMA = StructType(
-    [
-        StructField("order_id", LongType()),
-        StructField("old_synced_at", TimestampType()),
-        StructField("old_raw_json", StringType()),
-        StructField("old_customer_id", LongType()),
-        StructField("new_synced_at", TimestampType()),
-        StructField("new_raw_json", StringType()),
-        StructField("new_customer_id", LongType()),
-    ]
-)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Files under ``path`` (no partition discovery), or no rows if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def bucket_of(order_id, buckets: int):
-    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
-
-
-def current_versions(spark: SparkSession, root: str, before_batch: int | None = None) -> dict[int, int]:
-    """Bucket to newest committed version, considering only batches before ``before_batch``."""
-    manifest = _read_or_empty(spark, os.path.join(root, "manifest"), MANIFEST_SCHEMA)
-    if before_batch is not None:
-        manifest = manifest.where(F.col("version") < before_batch)
-    newest = manifest.groupBy("bucket").agg(F.max("version").alias("v")).collect()
-    return {r["bucket"]: r["v"] for r in newest}
+from monthclose.sources.feed import latest_versions
 
+FEED_SCHEMA = "order_id bigint, raw_json string, customer_id bigint, synced_at timestamp"
+DELIVERIES = "deliveries"
 
-def _version_paths(root: str, versions: dict[int, int], buckets=None, table: str = "data") -> list[str]:
-    wanted = versions if buckets is None else {b: v for b, v in versions.items() if b in buckets}
-    return [os.path.join(root, table, f"batch={v}", f"bucket={b}") for b, v in sorted(wanted.items())]
 
+def append_batch(rows: DataFrame, root: str, table: str, batch_id: int) -> None:
+    """Store ``rows`` as the part of ``table`` that came with batch ``batch_id``."""
+    rows.write.mode("overwrite").parquet(os.path.join(root, table, f"batch={batch_id}"))
 
-_STORED = StructType([f for f in TABLE_SCHEMA.fields if f.name != "bucket"])
 
-
-def _read_versions(spark: SparkSession, paths: list[str], schema: StructType = _STORED) -> DataFrame:
-    if not paths:
+def read_batches(spark: SparkSession, root: str, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """All appended rows, or those of batches before ``before``; none if nothing was written yet."""
+    try:
+        rows = spark.read.schema(f"{schema}, batch bigint").parquet(os.path.join(root, table))
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buckets: int) -> int:
-    """Merge one micro-batch of deliveries into the current-orders table; returns buckets touched.
-
-    Distinct ``(order_id, synced_at)`` pairs are kept in a versions table
-    bucketed like the orders, so an order's version count is an ordinary
-    aggregate and no order's versions are ever collected into one value.
-    """
-    staged_path = os.path.join(root, "staging", f"batch={batch_id}")
-    incoming = batch.groupBy("order_id").agg(
-        F.max_by(F.struct("synced_at", "raw_json", "customer_id"), "synced_at").alias("w"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
-    incoming.select(
-        "order_id",
-        F.col("w.synced_at").alias("synced_at"),
-        F.col("w.raw_json").alias("raw_json"),
-        F.col("w.customer_id").alias("customer_id"),
-        F.lit(None).cast("long").alias("versions"),
-        "deliveries",
-        bucket_of(F.col("order_id"), buckets).alias("bucket"),
-    ).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(TABLE_SCHEMA).parquet(staged_path)
-    touched = sorted(r["bucket"] for r in staged.select("bucket").distinct().collect())
-    if not touched:
-        spark.createDataFrame([], CHANGE_SCHEMA).write.mode("overwrite").parquet(
-            os.path.join(root, "changes", f"batch={batch_id}")
-        )
-        return 0
-
-    versions = current_versions(spark, root, before_batch=batch_id)
-    version_pairs = _read_versions(
-        spark, _version_paths(root, versions, set(touched), table="versions"), StructType(VERSION_SCHEMA.fields[:2])
-    )
-    all_pairs = (
-        version_pairs.unionByName(batch.select("order_id", "synced_at"))
-        .distinct()
-        .withColumn("bucket", bucket_of(F.col("order_id"), buckets))
-    )
-    all_pairs.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-        os.path.join(root, "versions", f"batch={batch_id}")
-    )
-    counts = (
-        spark.read.schema(StructType(VERSION_SCHEMA.fields[:2]))
-        .parquet(os.path.join(root, "versions", f"batch={batch_id}"))
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("_versions"))
-    )
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
-    old = _read_versions(spark, _version_paths(root, versions, set(touched)))
-    o, n = old.alias("o"), staged.alias("n")
-    joined = o.join(n, F.col("o.order_id") == F.col("n.order_id"), "full")
-    take_new = F.col("o.order_id").isNull() | (
-        F.col("n.order_id").isNotNull() & (F.col("n.synced_at") > F.col("o.synced_at"))
-    )
 
-    def pick(c: str):
-        return F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}"))
-
-    merged = joined.select(
-        F.coalesce(F.col("o.order_id"), F.col("n.order_id")).alias("order_id"),
-        pick("synced_at").alias("synced_at"),
-        pick("raw_json").alias("raw_json"),
-        pick("customer_id").alias("customer_id"),
-        (F.coalesce(F.col("o.deliveries"), F.lit(0)) + F.coalesce(F.col("n.deliveries"), F.lit(0))).alias("deliveries"),
-        F.coalesce(F.col("n.bucket"), bucket_of(F.col("o.order_id"), buckets)).alias("bucket"),
-        take_new.alias("_changed"),
-        F.col("o.synced_at").alias("_old_synced_at"),
-        F.col("o.raw_json").alias("_old_raw_json"),
-        F.col("o.customer_id").alias("_old_customer_id"),
-    ).join(counts, "order_id", "left").withColumn("versions", F.col("_versions")).drop("_versions")
-    merged_path = os.path.join(root, "merged", f"batch={batch_id}")
-    merged.write.mode("overwrite").parquet(merged_path)
-    merged = spark.read.parquet(merged_path)
-
-    # One writer per bucket (split further by adaptive execution if a bucket is large).
-    merged.select(*[f.name for f in TABLE_SCHEMA.fields]).hint("rebalance", "bucket").write.mode(
-        "overwrite"
-    ).partitionBy("bucket").parquet(os.path.join(root, "data", f"batch={batch_id}"))
-    merged.where("_changed").select(
-        "order_id",
-        F.col("_old_synced_at").alias("old_synced_at"),
-        F.col("_old_raw_json").alias("old_raw_json"),
-        F.col("_old_customer_id").alias("old_customer_id"),
-        F.col("synced_at").alias("new_synced_at"),
-        F.col("raw_json").alias("new_raw_json"),
-        F.col("customer_id").alias("new_customer_id"),
-    ).write.mode("overwrite").parquet(os.path.join(root, "changes", f"batch={batch_id}"))
-    spark.createDataFrame([(b, batch_id) for b in touched], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(root, "manifest", f"batch={batch_id}")
-    )
-    return len(touched)
+def append_deliveries(batch: DataFrame, batch_id: int, root: str) -> None:
+    append_batch(batch, root, DELIVERIES, batch_id)
 
 
 def read_current_orders(spark: SparkSession, root: str) -> DataFrame:
     """The current-orders table: latest delivery per order with version and delivery counts."""
-    versions = current_versions(spark, root)
-    table = _read_versions(spark, _version_paths(root, versions))
-    return table.select(
-        "order_id",
-        "synced_at",
-        "raw_json",
-        "customer_id",
-        F.col("versions").cast("int").alias("versions"),
-        F.col("deliveries").cast("int").alias("deliveries"),
-    )
-
-
-def read_changes(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    return spark.read.schema(CHANGE_SCHEMA).parquet(os.path.join(root, "changes", f"batch={batch_id}"))
+    return latest_versions(read_batches(spark, root, DELIVERIES, FEED_SCHEMA))
 
 
 def run_feed_stream(
     spark: SparkSession,
     source: str,
     root: str,
-    buckets: int = 16,
-    after_merge: Callable[[SparkSession, DataFrame, int, str], None] | None = None,
+    process: Callable[[DataFrame, int, str], None],
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every delivery available under ``source`` and stop.
+    """Give every delivery available under ``source`` to ``process(batch, batch_id, root)`` and stop.
 
     Progress is kept in ``<root>/checkpoint``, so a later call resumes after
-    the last committed batch. ``after_merge(spark, batch, batch_id, root)`` runs
-    after each merge, for tables derived from the changes.
+    the last committed batch.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, root, buckets)
-        if after_merge is not None:
-            after_merge(spark, batch, batch_id, root)
-
     query = (
-        stream.writeStream.foreachBatch(process)
+        reader.parquet(source)
+        .writeStream.foreachBatch(lambda batch, batch_id: process(batch, batch_id, root))
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)
         .start()

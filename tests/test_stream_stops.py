@@ -8,7 +8,6 @@ import tempfile
 
 from monthclose.sources.ledger_store import read_ledger, write_ledger_month
 from monthclose.streaming.derived import latest_totals, refresh_ledger, update_totals
-from monthclose.streaming.feed_stream import merge_batch
 from tests.support import spark_rows
 
 FEED = "order_id bigint, raw_json string, customer_id bigint, synced_at timestamp"
@@ -26,9 +25,8 @@ def test_an_empty_batch_between_two_full_ones(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     store = os.path.join(root, "ledger")
     for number, batch in enumerate([deliveries(spark, (1, ORDER, 2)), deliveries(spark), deliveries(spark, (2, ORDER, 3))]):
-        merge_batch(spark, batch, number, root, 2)
-        update_totals(spark, batch, number, root)
-        refresh_ledger(spark, batch, number, root, store)
+        update_totals(batch, number, root)
+        refresh_ledger(batch, number, root, store)
     assert latest_totals(spark, root).select("orders").first()[0] == 2
     assert read_ledger(spark, store).count() == 2
 
@@ -36,8 +34,7 @@ def test_an_empty_batch_between_two_full_ones(spark):
 def test_totals_are_empty_once_the_last_order_is_unreadable(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for number, batch in enumerate([deliveries(spark, (1, ORDER, 2)), deliveries(spark, (1, "broken", 3))]):
-        merge_batch(spark, batch, number, root, 2)
-        update_totals(spark, batch, number, root)
+        update_totals(batch, number, root)
     assert latest_totals(spark, root).count() == 0
 
 
@@ -46,10 +43,9 @@ def test_a_month_lost_in_the_middle_of_its_replacement_returns(spark):
     store = os.path.join(root, "ledger")
     first, second = deliveries(spark, (1, ORDER, 2), (2, ORDER, 2)), deliveries(spark, (3, ORDER, 3))
     for number, batch in enumerate([first, second]):
-        merge_batch(spark, batch, number, root, 2)
-        refresh_ledger(spark, batch, number, root, store)
+        refresh_ledger(batch, number, root, store)
     whole = spark_rows(read_ledger(spark, store).orderBy("order_id"))
     # A stop between Spark's removal of the old month and its move of the new one leaves the month empty.
     write_ledger_month(read_ledger(spark, store).limit(0), store, "202509")
-    refresh_ledger(spark, second, 1, root, store)
+    refresh_ledger(second, 1, root, store)
     assert len(whole) == 3 and spark_rows(read_ledger(spark, store).orderBy("order_id")) == whole

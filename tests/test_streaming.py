@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from monthclose.operators.ledger import sales_ledger
 from monthclose.operators.orders import with_attributes, with_original_amounts
-from monthclose.plans.orders import latest_versions
-from monthclose.sources.feed import current_orders
+from monthclose.plans import streams
+from monthclose.sources.feed import current_orders, latest_versions
 from monthclose.sources.ledger_store import read_ledger
 from monthclose.streaming.derived import latest_totals, refresh_ledger, update_totals
-from monthclose.streaming.feed_stream import merge_batch, read_current_orders, run_feed_stream
+from monthclose.streaming.feed_stream import append_deliveries, read_current_orders, run_feed_stream
 from tests.support import multiset_diff, spark_rows
 
 FILES = 4
@@ -51,14 +51,15 @@ def streamed(spark, sf001):
     landing, root = os.path.join(work, "landing"), os.path.join(work, "table")
     store = os.path.join(work, "ledger")
 
-    def after(spark_, batch, batch_id, root_):
-        update_totals(spark_, batch, batch_id, root_)
-        refresh_ledger(spark_, batch, batch_id, root_, store)
+    def process(batch, batch_id, root_):
+        append_deliveries(batch, batch_id, root_)
+        update_totals(batch, batch_id, root_)
+        refresh_ledger(batch, batch_id, root_, store)
 
     land(raw, landing, 0, 2)
-    run_feed_stream(spark, os.path.join(landing, "*"), root, buckets=4, after_merge=after, max_files_per_trigger=1)
+    run_feed_stream(spark, os.path.join(landing, "*"), root, process, max_files_per_trigger=1)
     land(raw, landing, 2, FILES)
-    run_feed_stream(spark, os.path.join(landing, "*"), root, buckets=4, after_merge=after, max_files_per_trigger=1)
+    run_feed_stream(spark, os.path.join(landing, "*"), root, process, max_files_per_trigger=1)
     return raw, root, store
 
 
@@ -88,9 +89,22 @@ def test_refreshed_ledger_equals_full_close(spark, streamed):
 def test_replayed_batch_changes_nothing(spark, sf001):
     raw = spark.read.parquet(os.path.join(sf001, "json_orders.parquet"))
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    first, second = raw.where(F.col("order_id") % 2 == 0), raw
-    merge_batch(spark, first, 0, root, 4)
-    merge_batch(spark, second, 1, root, 4)
+    append_deliveries(raw.where(F.col("order_id") % 2 == 0), 0, root)
+    append_deliveries(raw, 1, root)
     once = spark_rows(read_current_orders(spark, root))
-    merge_batch(spark, second, 1, root, 4)
+    append_deliveries(raw, 1, root)
     assert not multiset_diff(spark_rows(read_current_orders(spark, root)), once)
+
+
+def test_a_job_resumes_in_its_folder_and_writes_new_deliveries_only(spark, sf001):
+    raw = spark.read.parquet(os.path.join(sf001, "json_orders.parquet"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed, store = os.path.join(work, "json_orders.parquet"), os.path.join(work, "store")
+    few = F.col("order_id") % 50 == 0
+    raw.where(~few).write.parquet(feed)
+    streams.ingest_order_feed(spark, work, store)
+    raw.where(few).write.mode("append").parquet(feed)
+    table = streams.ingest_order_feed(spark, work, store)
+    assert not multiset_diff(spark_rows(table), spark_rows(latest_versions(raw)))
+    last = spark.read.parquet(os.path.join(store, "deliveries", "batch=1"))
+    assert last.count() == raw.where(few).count()
