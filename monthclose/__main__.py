@@ -1,10 +1,11 @@
 """Run a month-close job from the command line.
 
-    python -m monthclose JOB DATA_FOLDER [--output PATH] [--show N]
+    python -m monthclose JOB DATA_FOLDER [--store PATH] [--output PATH] [--show N]
 
 ``JOB`` is any job of ``monthclose.plans`` (for example ``close_month_ledger``
 or ``summarize_months``). The result is written as Parquet to ``--output``, or
-its first ``--show`` rows are printed. Spark settings come from the
+its first ``--show`` rows are printed. Jobs that keep a table keep it in
+``--store``, where the next call goes on. Spark settings come from the
 environment (``spark-submit --conf ...``); ``spark.checkpoint.dir`` must name a
 folder shared by the cluster for jobs that store tables.
 """
@@ -17,9 +18,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from monthclose.plans import ledgers, orders, refunds, streams, vat
+from monthclose.plans import ledgers, orders, propensity, refunds, reserve, restatement, returns, streams, vat
 
-MODULES = (orders, refunds, ledgers, vat, streams)
+MODULES = (orders, refunds, ledgers, restatement, returns, reserve, propensity, vat, streams)
 
 
 def jobs() -> dict:
@@ -45,10 +46,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder holding json_orders.parquet, shop_orders.parquet, ...")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
+    parser.add_argument("--store", help="folder in which the job keeps its table from call to call")
     args = parser.parse_args(argv)
+    if args.store and "store" not in inspect.signature(available[args.job]).parameters:
+        parser.error(f"{args.job} keeps no table")
 
     spark = SparkSession.builder.appName(f"monthclose {args.job}").getOrCreate()
-    result = available[args.job](spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **({"store": args.store} if args.store else {}))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("json_orders", "shop_orders", "vat_rates", "ledger_history")
+TABLES = ("json_orders", "shop_orders", "vat_rates", "ledger_history", "exchange_rates")
 
 
 def _value(v):
