@@ -16,7 +16,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +24,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-#: Runs of letters; a run of more than 20 letters is scored in parts of 20, so that
-#: its probability stays within a double's range.
-LETTER_RUN = re.compile(r"[^\W\d_]{1,20}")
-#: Factor for each byte that keeps the probabilities of long words above zero.
-BYTE_SCALE = 1000.0
+#: A word is a whole run of letters, however long; probabilities are added as logarithms, which no length exhausts.
+LETTER_RUN = re.compile(r"[^\W\d_]+")
 #: Share of each language's probability that is spread evenly over all pieces.
 UNIFORM_SHARE = 0.01
-#: Distinct words that are worked on at a time, and that a worker keeps; texts that are scored at a time.
+#: Letters of distinct words that are worked on at a time, and that a worker keeps; texts that are scored at a time.
 #: These bound memory only.
-WORD_BLOCK, REMEMBERED_WORDS, TEXT_BLOCK = 20_000, 300_000, 1_000
+LETTER_BLOCK, REMEMBERED_LETTERS, TEXT_BLOCK = 150_000, 2_500_000, 1_000
+
+
+def blocks(words: Iterable[str]) -> Iterator[list[str]]:
+    """The words in lists of about ``LETTER_BLOCK`` letters."""
+    block, letters = [], 0
+    for word in words:
+        block.append(word)
+        letters += len(word)
+        if letters >= LETTER_BLOCK:
+            yield block
+            block, letters = [], 0
+    if block:
+        yield block
+
+
+@dataclass
+class Matches:
+    """All pieces found in some words, whose texts lie in one row of positions.
+
+    ``ends`` has each word's last position. ``start``, ``end`` and ``number``
+    describe the pieces, ordered by their start within the word; ``cuts`` tells
+    where the pieces of the next start begin.
+    """
+
+    ends: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    number: np.ndarray
+    cuts: np.ndarray
+
+    def steps(self) -> list[slice]:
+        return list(map(slice, self.cuts[:-1].tolist(), self.cuts[1:].tolist()))
 
 
 class Pieces:
@@ -56,12 +85,7 @@ class Pieces:
         self.number = np.full(len(states), -1, np.int32)
         self.number[list(self.piece_at)] = list(self.piece_at.values())
 
-    def matches(self, words: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-        """The words' end positions in one buffer, and all pieces found there.
-
-        Pieces are grouped by their start within the word, in ascending order,
-        as arrays of start, end and piece number.
-        """
+    def matches(self, words: list[str]) -> Matches:
         texts = [b" " + word.encode("utf-8", "replace") for word in words]
         buffer = np.frombuffer(b"".join(texts) + b"\0", np.uint8)
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -81,48 +105,44 @@ class Pieces:
             ends.append(at[found] + reach)
             numbers.append(number[found])
         start, end, number = map(np.concatenate, (starts, ends, numbers))
-        order = np.argsort(offsets[start].astype(np.int16), kind="stable")
+        last = int(offsets.max())
+        # The smallest type that holds the offsets is the fastest to sort.
+        order = np.argsort(offsets[start].astype(np.min_scalar_type(last)), kind="stable")
         start, end, number = start[order], end[order], number[order]
-        cuts = np.searchsorted(offsets[start], np.arange(1, offsets.max(initial=0) + 1))
+        cuts = np.searchsorted(offsets[start], np.arange(last + 2))
         shift = word[start]
-        groups = list(zip(np.split(start + shift, cuts), np.split(end + shift, cuts), np.split(number, cuts)))
-        return np.cumsum(lengths + 1) - 1, groups
-
-    def forward(self, ends: np.ndarray, groups: list, probability: np.ndarray) -> np.ndarray:
-        """Scaled probability of each word's text up to each position, by language."""
-        total = np.zeros((ends[-1] + 1, probability.shape[1]))
-        total[np.concatenate([[0], ends[:-1] + 1])] = 1
-        for start, end, number in groups:
-            total[end] += total[start] * probability[number]
+        return Matches(np.cumsum(lengths + 1) - 1, start + shift, end + shift, number, cuts)
+
+    def forward(self, found: Matches, log_probability: np.ndarray) -> np.ndarray:
+        """Log-probability of each word's text up to each position, by language."""
+        total = np.full((found.ends[-1] + 1, log_probability.shape[1]), -np.inf)
+        total[np.concatenate([[0], found.ends[:-1] + 1])] = 0
+        for step in found.steps():
+            end = found.end[step]
+            total[end] = np.logaddexp(total[end], total[found.start[step]] + log_probability[found.number[step]])
         return total
 
-    def scaled(self, probability: np.ndarray) -> np.ndarray:
-        return probability * BYTE_SCALE ** np.fromiter(map(len, self.pieces), float, len(self.pieces))[:, None]
-
     def expected_counts(self, words: dict[str, int]) -> np.ndarray:
         """How often each piece is expected in the words, all pieces being equally likely at first."""
         counts = np.zeros(len(self.pieces))
-        probability = self.scaled(np.full((len(self.pieces), 1), 1 / len(self.pieces)))
-        every = list(words)
-        for block in (every[i : i + WORD_BLOCK] for i in range(0, len(every), WORD_BLOCK)):
-            ends, groups = self.matches(block)
-            before = self.forward(ends, groups, probability)[:, 0]
-            after = np.zeros(len(before))
-            after[ends] = [words[word] for word in block] / before[ends]
-            for start, end, number in reversed(groups):
-                share = probability[number, 0] * after[end]
-                np.add.at(after, start, share)
-                counts += np.bincount(number, before[start] * share, len(counts))
+        equal = -np.log(len(self.pieces))
+        for block in blocks(words):
+            found = self.matches(block)
+            before = self.forward(found, np.full((len(self.pieces), 1), equal))[:, 0]
+            after = np.full(len(before), -np.inf)
+            after[found.ends] = np.log([words[word] for word in block]) - before[found.ends]
+            for step in reversed(found.steps()):
+                np.logaddexp.at(after, found.start[step], equal + after[found.end[step]])
+            counts += np.bincount(found.number, np.exp(before[found.start] + equal + after[found.end]), len(counts))
         return counts
 
-    def log_likelihood(self, words: list[str], scaled: np.ndarray) -> np.ndarray:
+    def log_likelihood(self, words: Iterable[str], log_probability: np.ndarray) -> np.ndarray:
         """Log-probability of each word by language."""
-        rows = []
-        for block in (words[i : i + WORD_BLOCK] for i in range(0, len(words), WORD_BLOCK)):
-            ends, groups = self.matches(block)
-            size = np.diff(ends, prepend=-1) - 1
-            rows.append(np.log(self.forward(ends, groups, scaled)[ends]) - size[:, None] * np.log(BYTE_SCALE))
-        return np.concatenate(rows) if rows else np.zeros((0, scaled.shape[1]))
+        rows = [np.zeros((0, log_probability.shape[1]))]
+        for block in blocks(words):
+            found = self.matches(block)
+            rows.append(self.forward(found, log_probability)[found.ends])
+        return np.concatenate(rows)
 
 
 @functools.lru_cache(maxsize=1)
@@ -152,14 +172,17 @@ def train(documents: DataFrame, rank_path: str) -> LanguageModel:
 
     def piece_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(shared.value)
-        totals, words = defaultdict(lambda: np.zeros(len(pieces.pieces))), defaultdict(Counter)
+        totals, words, letters = defaultdict(lambda: np.zeros(len(pieces.pieces))), defaultdict(Counter), Counter()
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1)):
-                held = words[lang.as_py()]
+                name = lang.as_py()
+                held, known = words[name], len(words[name])
                 held.update(LETTER_RUN.findall(text.as_py().lower()))
-                if len(held) > REMEMBERED_WORDS // 2:
-                    totals[lang.as_py()] += pieces.expected_counts(held)
+                letters[name] += sum(map(len, islice(held, known, None)))
+                if letters[name] > REMEMBERED_LETTERS // 2:
+                    totals[name] += pieces.expected_counts(held)
                     held.clear()
+                    letters[name] = 0
         for lang, held in words.items():
             totals[lang] += pieces.expected_counts(held)
         for lang, total in totals.items():
@@ -189,23 +212,25 @@ class Scorer:
 
     def __init__(self, model: LanguageModel):
         self.pieces, self.languages = pieces_of(model.rank_file), model.languages
-        self.scaled = self.pieces.scaled(model.probability)
+        self.log_probability = np.log(model.probability)
         self.forget()
 
     def forget(self) -> None:
         self.words: dict[str, int] = defaultdict(count().__next__)
         self.table = np.zeros((0, len(self.languages)))
+        self.letters = 0
 
     def __call__(self, texts: Iterable[str | None]) -> tuple[list[str], list[float]]:
-        if len(self.words) > REMEMBERED_WORDS:
+        if self.letters > REMEMBERED_LETTERS:
             self.forget()
         found, lettered = [], []
         for text in texts:
             runs = LETTER_RUN.findall((text or "").lower())
-            lettered.append(any(map(str.isalpha, runs)) or any(map(str.isalpha, "".join(runs))))
+            lettered.append(any(map(str.isalpha, chain.from_iterable(runs))))
             found.append(np.fromiter(map(self.words.__getitem__, runs), np.int32, len(runs)))
-        new = list(self.words)[len(self.table) :]
-        self.table = np.concatenate([self.table, self.pieces.log_likelihood(new, self.scaled)])
+        new = list(islice(self.words, len(self.table), None))
+        self.letters += sum(map(len, new))
+        self.table = np.concatenate([self.table, self.pieces.log_likelihood(new, self.log_probability)])
         names, scores = [], []
         for runs, has_letter in zip(found, lettered):
             if not has_letter or not self.languages:
