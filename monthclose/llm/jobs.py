@@ -53,11 +53,11 @@ def predict_languages(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Chance of every document to be toxic, learned from the labels of four of five folds."""
+    """Chance of every document to be toxic, learned from the texts and labels of four of five folds."""
     documents = read_table(spark, data_folder, "documents")
     labels = read_table(spark, data_folder, "labels").where(fold(5) != 0).where("toxic IS NOT NULL")
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    model = toxicity.train(documents, labels, prior)
+    model = toxicity.train(documents.where(fold(5) != 0), labels, prior)
     scored = documents.select("doc_id", toxicity.toxicity_of(spark, model)("text").alias("score"))
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

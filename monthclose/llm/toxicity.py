@@ -1,7 +1,7 @@
 """Toxicity scores from positive and unlabelled texts.
 
-Only some toxic texts are known. All other labels are set aside, and texts drawn
-from all labelled ones stand for text in general, toxic in part. Linear
+Only some toxic texts are known. Texts drawn from the whole corpus, whether
+anyone has looked at them or not, stand for text in general, toxic in part. Linear
 classifiers are fitted with numpy by the non-negative risk estimator: the risk
 of the non-toxic class is the unlabelled texts' risk less what the class prior
 says the toxic ones among them contribute, and it is kept from going below
@@ -84,30 +84,28 @@ def train(
     labels: DataFrame,
     prior: float,
     max_examples: int = 20_000,
-    max_words: int = 2_000,
     min_texts: int = 5,
     classifiers: int = 3,
 ) -> ToxicityModel:
-    """Learn from the ``documents`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) names.
+    """Learn from the ``documents`` (``doc_id``, ``text``) and the ``labels`` (``doc_id``, ``toxic``) of some of them.
 
     ``toxic`` = 1 confirms a text as toxic; no other value is used. ``prior`` is
     the share of toxic texts among all. At most ``max_examples`` confirmed texts
-    and as many of all labelled ones are used, chosen by a hash of the text,
-    with equal texts used once. The words and word beginnings are those that at least ``min_texts``
-    confirmed texts have, over twice as often as texts in general do, and of
-    them the ``max_words`` in most confirmed texts. The classifiers share the
-    confirmed texts and divide the others. Without confirmed texts every text
-    scores ``prior``.
+    and as many of all ``documents`` are used, chosen by a hash of the text,
+    with equal texts used once. The words and word beginnings are those that at
+    least ``min_texts`` confirmed texts have, over twice as often as texts in
+    general do. The classifiers share the confirmed texts and divide the others.
+    Without confirmed texts every text scores ``prior``.
     """
     prior = min(max(prior, 1e-4), 1 - 1e-4)
     texts = (
         documents.where("text IS NOT NULL")
         .select("doc_id", F.xxhash64("text").alias("text_hash"))
-        .join(labels.select("doc_id", "toxic"), "doc_id")
+        .join(labels.where("toxic = 1").select("doc_id", F.lit(True).alias("toxic")), "doc_id", "left")
         .groupBy("text_hash")
-        .agg(F.coalesce(F.max(F.col("toxic") == 1), F.lit(False)).alias("confirmed"), F.min("doc_id").alias("doc_id"))
+        .agg(F.coalesce(F.max("toxic"), F.lit(False)).alias("confirmed"), F.min("doc_id").alias("doc_id"))
     )
-    texts = staged(texts, "toxicity-labelled")
+    texts = staged(texts, "toxicity-texts")
     first = texts.orderBy("text_hash").limit(max_examples).withColumn("unlabelled", F.lit(True))
     toxic = texts.where("confirmed").orderBy("text_hash").limit(max_examples).withColumn("unlabelled", F.lit(False))
     chosen = first.unionAll(toxic).groupBy("doc_id", "text_hash", "confirmed").agg(F.max("unlabelled").alias("unlabelled"))
@@ -121,29 +119,24 @@ def train(
     n_confirmed, n_unlabelled = sample.agg(F.count_if("confirmed"), F.count_if("unlabelled")).first()
     if not n_confirmed:
         return ToxicityModel({}, float(np.log(prior / (1 - prior))))
-    words = (
-        sample.select("confirmed", "unlabelled", F.explode("words").alias("word"))
-        .groupBy("word")
+    found = sample.select("text_hash", "confirmed", "unlabelled", F.explode("words").alias("word"))
+    telling = (
+        found.groupBy("word")
         .agg(F.count_if("confirmed").alias("toxic"), F.count_if("unlabelled").alias("all"))
         .where((F.col("toxic") >= min_texts) & (F.col("toxic") * n_unlabelled > 2 * F.col("all") * n_confirmed))
-        .orderBy(F.desc("toxic"), "word")
-        .limit(max_words)
-        .toPandas()["word"]
-        .tolist()
     )
-    known = F.array_intersect("words", F.lit(words).cast("array<string>"))
-    texts = sample.select("confirmed", "unlabelled", known.alias("words")).toPandas()
-    number = {word: i for i, word in enumerate(words)}
+    texts = sample.select("text_hash", "confirmed", "unlabelled").toPandas().sort_values("text_hash")
+    pairs = found.join(telling, "word").select("text_hash", "word").toPandas().sort_values(["text_hash", "word"])
     confirmed, unlabelled = texts["confirmed"].to_numpy(bool), texts["unlabelled"].to_numpy(bool)
-    rows = np.repeat(np.arange(len(texts)), texts["words"].map(len))
-    columns = np.array([number[word] for row in texts["words"] for word in row], int)
+    rows = np.searchsorted(texts["text_hash"], pairs["text_hash"])
+    words, columns = np.unique(pairs["word"].to_numpy(str), return_inverse=True)
     part = np.cumsum(unlabelled) % classifiers
     fitted = [
         fit_nonnegative_pu(rows, columns, confirmed, unlabelled & (part == k), len(words), prior)
         for k in range(classifiers)
     ]
     mean = np.mean(fitted, axis=0)
-    return ToxicityModel(dict(zip(words, mean[:-1].tolist())), float(mean[-1]))
+    return ToxicityModel(dict(zip(words.tolist(), mean[:-1].tolist())), float(mean[-1]))
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
