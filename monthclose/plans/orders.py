@@ -24,8 +24,9 @@ TARGET_MONTH = "202509"
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw order feed."""
-    return read_table(spark, data_dir, "json_orders")
+    """The raw order feed. A copy without personal data has customer keys in place of customer ids."""
+    raw = read_table(spark, data_dir, "json_orders")
+    return raw if "customer_id" in raw.columns else raw.withColumnRenamed("customer_key", "customer_id")
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def parse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered versions into a current-orders table keyed by ``order_id``."""
     path = os.path.join(new_run_dir(spark, "current_orders"), "current_orders")
-    latest_versions(read_table(spark, data_dir, "json_orders")).write.mode("overwrite").parquet(path)
+    latest_versions(feed(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -145,7 +146,7 @@ def month_order_ids(spark: SparkSession, data_dir: str, month: str = TARGET_MONT
 
 def preview_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery with the least order id and, for that order, the earliest sync."""
-    raw = read_table(spark, data_dir, "json_orders")
+    raw = feed(spark, data_dir)
     return preview(raw, 1, ["order_id", "synced_at"]).select("order_id", "raw_json", "customer_id", "synced_at")
 
 

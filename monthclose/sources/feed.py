@@ -238,10 +238,10 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
     return latest.join(counts, "order_id").select("order_id", "synced_at", "raw_json", "customer_id", "versions", "deliveries")
 
 
-def current_orders(raw: DataFrame) -> DataFrame:
-    """Typed current orders whose latest delivery is readable (no ``reason`` column).
+def current_orders(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Typed current orders whose latest delivery is readable (no ``reason`` column), with those in ``keep``.
 
     The latest delivery of each order is chosen before any document is parsed.
     """
-    latest = read_documents(latest_deliveries(raw))
-    return type_documents(latest).where(F.col("reason").isNull()).drop("reason")
+    latest = read_documents(latest_deliveries(raw), keep)
+    return type_documents(latest, keep).where(F.col("reason").isNull()).drop("reason")
