@@ -33,6 +33,11 @@ UNIFORM_SHARE = 0.01
 LETTER_BLOCK, REMEMBERED_LETTERS, TEXT_BLOCK = 150_000, 2_500_000, 1_000
 
 
+def newest(words: dict[str, int], number: int) -> list[str]:
+    """The last words added, in their order, found without passing the others."""
+    return list(islice(reversed(words), number))[::-1]
+
+
 def blocks(words: Iterable[str]) -> Iterator[list[str]]:
     """The words in lists of about ``LETTER_BLOCK`` letters."""
     block, letters = [], 0
@@ -129,11 +134,14 @@ class Pieces:
         for block in blocks(words):
             found = self.matches(block)
             before = self.forward(found, np.full((len(self.pieces), 1), equal))[:, 0]
-            after = np.full(len(before), -np.inf)
-            after[found.ends] = np.log([words[word] for word in block]) - before[found.ends]
+            # How often each position is expected to lie between two pieces, from the words' ends backwards.
+            borders = np.zeros(len(before))
+            borders[found.ends] = [words[word] for word in block]
+            share = np.exp(before[found.start] + equal - before[found.end])
             for step in reversed(found.steps()):
-                np.logaddexp.at(after, found.start[step], equal + after[found.end[step]])
-            counts += np.bincount(found.number, np.exp(before[found.start] + equal + after[found.end]), len(counts))
+                share[step] *= borders[found.end[step]]
+                np.add.at(borders, found.start[step], share[step])
+            counts += np.bincount(found.number, share, len(counts))
         return counts
 
     def log_likelihood(self, words: Iterable[str], log_probability: np.ndarray) -> np.ndarray:
@@ -178,7 +186,7 @@ def train(documents: DataFrame, rank_path: str) -> LanguageModel:
                 name = lang.as_py()
                 held, known = words[name], len(words[name])
                 held.update(LETTER_RUN.findall(text.as_py().lower()))
-                letters[name] += sum(map(len, islice(held, known, None)))
+                letters[name] += sum(map(len, newest(held, len(held) - known)))
                 if letters[name] > REMEMBERED_LETTERS // 2:
                     totals[name] += pieces.expected_counts(held)
                     held.clear()
@@ -228,7 +236,7 @@ class Scorer:
             runs = LETTER_RUN.findall((text or "").lower())
             lettered.append(any(map(str.isalpha, chain.from_iterable(runs))))
             found.append(np.fromiter(map(self.words.__getitem__, runs), np.int32, len(runs)))
-        new = list(islice(self.words, len(self.table), None))
+        new = newest(self.words, len(self.words) - len(self.table))
         self.letters += sum(map(len, new))
         self.table = np.concatenate([self.table, self.pieces.log_likelihood(new, self.log_probability)])
         names, scores = [], []
