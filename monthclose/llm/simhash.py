@@ -77,6 +77,9 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataF
     """Pairs ``a``, ``b`` of distinct ``fingerprint`` values that differ in at most ``max_distance`` bits.
 
     A pair comes once for each segment in which it differs in one bit or none.
+    Each fingerprint has dozens of keys, which Spark's estimate from the size of
+    the file leaves out. So the join is told to shuffle them; broadcast, they
+    would all have to fit into the driver.
     """
     segments = (max_distance + 2) // 2  # the most even spread of the bits leaves a segment with one or none
     distinct = staged(fingerprints.select("fingerprint").distinct(), "fingerprints")
@@ -85,7 +88,7 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataF
     )
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     once = (F.col("bit") >= 0) | (F.col("a") < F.col("b"))
-    return side("a", True).join(side("b", False), ["segment", "bit", "rest"]).where(close & once).select("a", "b")
+    return side("a", True).join(side("b", False).hint("merge"), ["segment", "bit", "rest"]).where(close & once).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
